@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,13 +49,20 @@ def squash_blanks(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
+# The Unicode helpers below are the only Python this package runs on
+# executors.  Pickling this module by value ships them with each task, so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _name_key(value: str | None) -> str | None:
     if value is None:
         return None
     return " ".join(unicodedata.normalize("NFC", value).split()).lower()
 
 
-def _folded(value: str | None) -> str | None:
+def fold_text(value: str | None) -> str | None:
+    """Python form of ``folded_text``: trimmed, blanks collapsed, lower case, no accents."""
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFD", " ".join(value.split()).lower())
@@ -73,4 +82,4 @@ def name_key(names: pd.Series) -> pd.Series:
 @F.pandas_udf(T.StringType())
 def folded_text(texts: pd.Series) -> pd.Series:
     """Text trimmed, blanks collapsed, lower-cased and stripped of accents."""
-    return texts.map(_folded, na_action="ignore")
+    return texts.map(fold_text, na_action="ignore")

@@ -184,3 +184,138 @@ def scan_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_stations(spark: SparkSession, root: str) -> DataFrame:
     return scans.scan_stations(spark, root)
+
+
+def ingest_landed_pages(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.sources import landed
+
+    return landed.ingest_landed_pages(read_table(spark, root, "landed_pages"))
+
+
+def quarantine_landed_pages(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.sources import landed
+
+    return landed.quarantine_landed_pages(read_table(spark, root, "landed_pages"))
+
+
+def _observations(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "observations")
+
+
+def current_observations(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.plans import quality
+
+    return quality.current_observations(_observations(spark, root))
+
+
+def revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.plans import quality
+
+    return quality.revision_changes(_observations(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str, lag_days: int = 30) -> DataFrame:
+    from lowflow.plans import quality
+
+    return quality.late_arrivals(_observations(spark, root), lag_days)
+
+
+def replay_summary(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.plans import quality
+
+    return quality.replay_summary(_observations(spark, root))
+
+
+def validate_observations(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.plans import quality
+
+    t = SurveyTables.load(spark, root)
+    return quality.validate_observations(t.observations, t.stations, t.campaigns)
+
+
+def unknown_class_audit(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.plans import quality
+
+    return quality.unknown_class_audit(_observations(spark, root))
+
+
+def station_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.plans import quality
+
+    return quality.station_name_conflicts(read_table(spark, root, "stations"))
+
+
+def station_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.plans import quality
+
+    return quality.station_name_variants(read_table(spark, root, "stations"))
+
+
+# Jobs that store results write to a fresh folder under the session's shared
+# folder and return what they stored, read back.
+
+ASSEMBLE_TEXT_COLUMNS = [
+    "obs_seq",
+    "code_station",
+    "code_campagne",
+    "code_departement",
+    "date_observation",
+    "libelle_ecoulement",
+    "date_campagne",
+    "libelle_type_campagne",
+    "libelle_station",
+    "Annee",
+]
+
+
+def snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide table as a CSV snapshot stamped with the run minute; read it back as text."""
+    import datetime as dt
+
+    from lowflow.session import new_run_folder
+    from lowflow.sources import sinks
+
+    wide = assemble(spark, root)
+    path = sinks.write_csv_snapshot(wide, new_run_folder(spark, "snapshots"), dt.datetime.now(dt.timezone.utc))
+    return sinks.read_csv_snapshot(spark, path, wide.columns).select(*ASSEMBLE_TEXT_COLUMNS)
+
+
+def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Store the products of a full rebuild as a bundle, read it back and compare."""
+    from lowflow.plans import refresh
+    from lowflow.session import new_run_folder
+    from lowflow.sources import sinks
+
+    products = refresh.lazy_products(*refresh.bounded_inputs(spark, root))
+    folder = new_run_folder(spark, "bundles")
+    sinks.write_bundle(products, folder, run_id=folder.rsplit("/", 1)[-1])
+    return sinks.compare_bundle(products, sinks.read_bundle(spark, folder))
+
+
+def refresh_full(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild for every department as of the default date; (product, n_rows)."""
+    from lowflow.plans import refresh
+    from lowflow.session import new_run_folder
+
+    return refresh.refresh_full(spark, root, new_run_folder(spark, "refresh"))
+
+
+def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the observations table into a fresh log; return the current revisions.
+
+    Products are rebuilt from the current rows into the same state folder.
+    """
+    from lowflow.session import new_run_folder
+    from lowflow.streaming import arrival
+
+    return arrival.refresh_on_arrival(
+        spark, root, new_run_folder(spark, "arrival"), survey_root=root, file_glob="observations.parquet"
+    )
+
+
+def landings_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the observations table; rows landed per UTC day and department."""
+    from lowflow.session import new_run_folder
+    from lowflow.streaming import arrival
+
+    return arrival.landings_per_day(spark, root, new_run_folder(spark, "landings"), file_glob="observations.parquet")
