@@ -18,7 +18,7 @@ def year(d: Column | str) -> Column:
 
 def month_text(d: Column | str) -> Column:
     """Two-digit month ('05'), null for a null date."""
-    return F.date_format(_c(d), "MM")
+    return F.lpad(F.month(_c(d)).cast("string"), 2, "0")
 
 
 def month_start(d: Column | str) -> Column:

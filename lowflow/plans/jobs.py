@@ -55,7 +55,7 @@ def station_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _status(history: DataFrame) -> DataFrame:
-    return L.station_status(_points(history), L.latest_routine(history))
+    return L.station_status_from_latest(L.latest_routine(history), S.dry_frequency(history))
 
 
 def station_status(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +286,7 @@ def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     from lowflow.session import new_run_folder
     from lowflow.sources import sinks
 
-    products = refresh.lazy_products(*refresh.bounded_inputs(spark, root))
+    products = refresh.persisted_products(*refresh.bounded_inputs(spark, root))
     folder = new_run_folder(spark, "bundles")
     sinks.write_bundle(products, folder, run_id=folder.rsplit("/", 1)[-1])
     return sinks.compare_bundle(products, sinks.read_bundle(spark, folder))

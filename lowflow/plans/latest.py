@@ -56,13 +56,15 @@ def latest_complementary(history: DataFrame) -> DataFrame:
     )
 
 
-def station_points(latest: DataFrame, frequency: DataFrame) -> DataFrame:
+def station_points(latest: DataFrame, frequency: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Map points: latest-routine stations with position and summer dry share.
 
     Left join to the dry frequency on code and name (null matching null); a
-    station without summer visits shows 0 percent but null counts.
+    station without summer visits shows 0 percent but null counts.  ``keep``
+    names extra columns of ``latest`` to carry along at the end.
     """
-    points = latest.select("code_station", "libelle_station", "coordonnee_x_station", "coordonnee_y_station", "code_departement")
+    keep = keep or []
+    points = latest.select("code_station", "libelle_station", "coordonnee_x_station", "coordonnee_y_station", "code_departement", *keep)
     joined = natural_join(points, frequency, ["code_station", "libelle_station"])
     return with_lon_lat(joined).select(
         "code_station",
@@ -75,15 +77,33 @@ def station_points(latest: DataFrame, frequency: DataFrame) -> DataFrame:
         F.coalesce("pourcentage_assecs", F.lit(0.0)).alias("pourcentage_assecs"),
         "taille_point",
         label(F.col("libelle_station"), " (", F.col("code_station"), ")").alias("label"),
+        *keep,
     )
 
 
 def station_status(points: DataFrame, latest: DataFrame) -> DataFrame:
-    """Map points with the colour and date of each station's latest routine visit."""
+    """Map points with the colour and date of each station's latest routine visit.
+
+    A station code appears at most once in ``latest``, so this is a lookup
+    join on the code.
+    """
     status = natural_join(points, latest.select("code_station", "Couleur", "date_campagne"), ["code_station"])
-    return status.withColumn(
-        "label_point", label(F.col("libelle_station"), "; dern. obs.:", iso_date("date_campagne"))
-    )
+    return with_status_label(status)
+
+
+def with_status_label(status: DataFrame) -> DataFrame:
+    return status.withColumn("label_point", label(F.col("libelle_station"), "; dern. obs.:", iso_date("date_campagne")))
+
+
+def station_status_from_latest(latest: DataFrame, frequency: DataFrame) -> DataFrame:
+    """``station_status`` built in one pass from the latest routine rows.
+
+    Map points are exactly the latest routine rows, so each point's colour and
+    date are those of its own row; this avoids joining the points back to the
+    latest rows.
+    """
+    points = station_points(latest.withColumnRenamed("Couleur", "__colour").withColumnRenamed("date_campagne", "__date"), frequency, keep=["__colour", "__date"])
+    return with_status_label(points.withColumnRenamed("__colour", "Couleur").withColumnRenamed("__date", "date_campagne"))
 
 
 def complementary_coverage(status: DataFrame, latest_comp: DataFrame) -> DataFrame:

@@ -76,6 +76,21 @@ def lazy_products(observations: DataFrame, campaigns: DataFrame, stations: DataF
     return products
 
 
+def persisted_products(observations: DataFrame, campaigns: DataFrame, stations: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """All products, each persisted so that later products and a writer share it.
+
+    Persisted blocks are recomputed from lineage if an executor is lost.
+    """
+    products: dict[str, DataFrame] = {}
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        products[name] = df.persist()
+        return products[name]
+
+    build_products(observations, campaigns, stations, zones, keep)
+    return products
+
+
 def bounded_inputs(
     spark: SparkSession,
     root: str,
