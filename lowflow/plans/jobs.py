@@ -319,3 +319,41 @@ def landings_per_day(spark: SparkSession, root: str) -> DataFrame:
     from lowflow.streaming import arrival
 
     return arrival.landings_per_day(spark, root, new_run_folder(spark, "landings"), file_glob="observations.parquet")
+
+
+def station_chart_images(spark: SparkSession, root: str) -> DataFrame:
+    """One SVG history chart per mapped station, in three flow classes."""
+    from lowflow.plans import render
+
+    h = _history(spark, root)
+    return render.station_chart_images(T.station_timeline(h, _points(h), 3))
+
+
+def drought_map_page(spark: SparkSession, root: str) -> DataFrame:
+    """The report page as ordered HTML fragments, from the stored products of a run.
+
+    Products are stored as a bundle first (under the shared folder) and the
+    page is assembled from the stored tables.
+    """
+    from lowflow.plans import refresh, render
+    from lowflow.session import new_run_folder
+    from lowflow.sources import sinks
+
+    products = refresh.lazy_products(*refresh.bounded_inputs(spark, root))
+    folder = new_run_folder(spark, "pages")
+    stored = sinks.write_bundle(products, folder, run_id=folder.rsplit("/", 1)[-1])
+    latest = stored["latest_routine"]
+    status = L.station_status(stored["station_points"], latest)
+    periods = R.report_periods(
+        latest, stored["latest_complementary"], stored["class_shares_3"], stored["monthly_dry_grid"], stored["dry_spell_distribution"]
+    )
+    return render.drought_map_page(status, periods, stored["class_shares_3"], stored["monthly_dry_grid"], stored["dry_spell_distribution"])
+
+
+def station_dry_streak_current(spark: SparkSession, root: str) -> DataFrame:
+    return S.station_dry_streak_current(_history(spark, root))
+
+
+def campaign_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = SurveyTables.load(spark, root)
+    return S.campaign_coverage(t.observations, t.campaigns, t.stations)

@@ -405,5 +405,29 @@ GROUP BY k HAVING count(DISTINCT libelle_station) >= 2""",
 SELECT {UTC_DAY} AS landing_day, code_departement, count(*) AS n_rows, count(DISTINCT code_station) AS n_stations
 FROM observations GROUP BY ALL""",
         "snapshot_csv": ASSEMBLE_TEXT,
+        "station_dry_streak_current": _q(
+            [H, RS],
+            """
+, seq AS (
+  SELECT code_station, date_campagne, lib_ecoul3mod = 'Assec' AS dry,
+         row_number() OVER (PARTITION BY code_station ORDER BY date_campagne, code_departement, obs_seq) AS rn,
+         count(*) OVER (PARTITION BY code_station) AS n
+  FROM rs WHERE date_campagne IS NOT NULL
+)
+SELECT l.code_station, l.date_campagne AS last_visit,
+       CASE WHEN l.dry THEN l.rn - COALESCE((SELECT max(p.rn) FROM seq p WHERE p.code_station = l.code_station AND NOT p.dry), 0)
+            ELSE 0 END AS current_streak
+FROM seq l WHERE l.rn = l.n""",
+        ),
+        "campaign_coverage": """
+SELECT c.code_campagne, c.code_departement, c.date_campagne, c.libelle_type_campagne,
+       COALESCE(v.n_visited, 0) AS n_visited, COALESCE(a.n_active, 0) AS n_active,
+       v.n_visited / a.n_active AS coverage
+FROM (SELECT DISTINCT code_campagne, code_departement, date_campagne, libelle_type_campagne FROM campaigns) c
+LEFT JOIN (SELECT code_campagne, code_departement, count(DISTINCT code_station) AS n_visited
+           FROM observations GROUP BY ALL) v
+  ON c.code_campagne = v.code_campagne AND c.code_departement IS NOT DISTINCT FROM v.code_departement
+LEFT JOIN (SELECT code_departement, count(*) AS n_active FROM stations WHERE etat_station = 'Active' GROUP BY ALL) a
+  ON c.code_departement IS NOT DISTINCT FROM a.code_departement""",
     }
     return q

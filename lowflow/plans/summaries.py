@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lowflow.functions import classes
 from lowflow.functions.numbers import percent, ratio_text, whole_percent_text
 from lowflow.operators.grids import complete_grid
+from lowflow.operators.joins import natural_join
 from lowflow.operators.ranking import top_k_per_group
 from lowflow.operators.runs import run_position
 from lowflow.operators.shares import count_with_flag, share_within, stack_offsets
@@ -261,3 +262,47 @@ def approx_stations_per_department(observations: DataFrame, lg_config_k: int = 1
     )
     sketch = F.hll_sketch_agg("code_station", lg_config_k)
     return rows.groupBy("code_departement", "year").agg(F.hll_sketch_estimate(sketch).alias("n_stations_approx"))
+
+
+def station_dry_streak_current(history: DataFrame) -> DataFrame:
+    """Per station, the run of consecutive dry routine summer visits ending at its latest visit.
+
+    ``current_streak`` is 0 when the latest visit was not dry; runs cross
+    year ends.  An early-warning list: stations dry at every recent visit.
+    """
+    rows = routine_season(history).where(F.col("date_campagne").isNotNull())
+    positioned = run_position(rows, ["code_station"], _visit_order(), _dry(), "run_pos")
+    last = positioned.groupBy("code_station").agg(
+        F.max_by(F.struct("date_campagne", "run_pos"), F.struct(*_visit_order())).alias("last")
+    )
+    return last.select(
+        "code_station", F.col("last.date_campagne").alias("last_visit"), F.col("last.run_pos").alias("current_streak")
+    )
+
+
+def campaign_coverage(observations: DataFrame, campaigns: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per campaign, stations visited against the active stations of its department.
+
+    Complementary campaigns often visit part of the network only; coverage
+    shows how much.  Visits count distinct stations, so replays and
+    corrections count once.
+    """
+    visited = observations.groupBy("code_campagne", "code_departement").agg(
+        F.count_distinct("code_station").alias("n_visited")
+    )
+    active = (
+        stations.where(F.col("etat_station") == "Active")
+        .groupBy("code_departement")
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    camps = campaigns.select("code_campagne", "code_departement", "date_campagne", "libelle_type_campagne").distinct()
+    joined = natural_join(natural_join(camps, visited, ["code_campagne", "code_departement"]), active, ["code_departement"])
+    return joined.select(
+        "code_campagne",
+        "code_departement",
+        "date_campagne",
+        "libelle_type_campagne",
+        F.coalesce("n_visited", F.lit(0)).cast("long").alias("n_visited"),
+        F.coalesce("n_active", F.lit(0)).cast("long").alias("n_active"),
+        F.try_divide(F.col("n_visited").cast("double"), F.col("n_active")).alias("coverage"),
+    )
