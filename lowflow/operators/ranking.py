@@ -40,3 +40,18 @@ def keep_max(df: DataFrame, column: str) -> DataFrame:
     """
     top = df.agg(F.max(column)).scalar()
     return df.where(F.col(column) == top)
+
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str | tuple[str, bool]]) -> DataFrame:
+    """Sort by ``keys`` with nulls last in both directions.
+
+    A key is a column name (ascending) or ``(name, ascending)``.  End the
+    keys with a unique column for a repeatable order.  Spark range-partitions
+    the rows, so the sort is distributed.
+    """
+    order = []
+    for key in keys:
+        name, ascending = (key, True) if isinstance(key, str) else key
+        order.append(F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last())
+    return df.orderBy(*order)

@@ -32,3 +32,8 @@ class SurveyTables:
             campaigns=read_table(spark, root, "campaigns"),
             stations=read_table(spark, root, "stations"),
         )
+
+
+def area_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The (alert_zones, departments) layers; geometry stays WKT text."""
+    return read_table(spark, root, "alert_zones"), read_table(spark, root, "departments")
