@@ -69,7 +69,8 @@ def lambert93_to_lat(x: Column | str, y: Column | str) -> Column:
     """Latitude in degrees of a Lambert-93 point; null if a coordinate is null."""
     dx = _c(x) - FALSE_EASTING
     dy = F.lit(Y_POLE) - _c(y)
-    chi = F.lit(math.pi / 2) - 2 * F.atan(F.pow(F.hypot(dx, dy) / C, 1 / N))
+    t = F.pow(F.hypot(dx, dy) / C, 1 / N)
+    chi = F.lit(math.pi / 2) - 2 * F.atan(t)
     phi = (
         chi
         + _K2 * F.sin(2 * chi)
@@ -77,6 +78,10 @@ def lambert93_to_lat(x: Column | str, y: Column | str) -> Column:
         + _K6 * F.sin(6 * chi)
         + _K8 * F.sin(8 * chi)
     )
+    # One step of Snyder's fixed point (eq. 7-9) removes the series'
+    # truncation error (about 1e-13 rad) down to rounding.
+    s = E * F.sin(phi)
+    phi = F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - s) / (1 + s), E / 2))
     return F.degrees(phi)
 
 
