@@ -286,10 +286,9 @@ def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     from lowflow.session import new_run_folder
     from lowflow.sources import sinks
 
-    products = refresh.persisted_products(*refresh.bounded_inputs(spark, root))
     folder = new_run_folder(spark, "bundles")
-    sinks.write_bundle(products, folder, run_id=folder.rsplit("/", 1)[-1])
-    return sinks.compare_bundle(products, sinks.read_bundle(spark, folder))
+    refresh.store_run(*refresh.bounded_inputs(spark, root), folder, run_id=folder.rsplit("/", 1)[-1])
+    return sinks.verify_bundle(spark, folder)
 
 
 def refresh_full(spark: SparkSession, root: str) -> DataFrame:
@@ -337,11 +336,9 @@ def drought_map_page(spark: SparkSession, root: str) -> DataFrame:
     """
     from lowflow.plans import refresh, render
     from lowflow.session import new_run_folder
-    from lowflow.sources import sinks
 
-    products = refresh.lazy_products(*refresh.bounded_inputs(spark, root))
     folder = new_run_folder(spark, "pages")
-    stored = sinks.write_bundle(products, folder, run_id=folder.rsplit("/", 1)[-1])
+    stored = refresh.store_run(*refresh.bounded_inputs(spark, root), folder, run_id=folder.rsplit("/", 1)[-1])
     latest = stored["latest_routine"]
     status = L.station_status(stored["station_points"], latest)
     periods = R.report_periods(

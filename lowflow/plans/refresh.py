@@ -76,21 +76,6 @@ def lazy_products(observations: DataFrame, campaigns: DataFrame, stations: DataF
     return products
 
 
-def persisted_products(observations: DataFrame, campaigns: DataFrame, stations: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """All products, each persisted so that later products and a writer share it.
-
-    Persisted blocks are recomputed from lineage if an executor is lost.
-    """
-    products: dict[str, DataFrame] = {}
-
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        products[name] = df.persist()
-        return products[name]
-
-    build_products(observations, campaigns, stations, zones, keep)
-    return products
-
-
 def bounded_inputs(
     spark: SparkSession,
     root: str,
@@ -117,6 +102,38 @@ def bounded_inputs(
     return obs, camp, st, R.alert_zones_selected(zones, chosen)
 
 
+def store_run(
+    observations: DataFrame,
+    campaigns: DataFrame,
+    stations: DataFrame,
+    zones: DataFrame,
+    folder: str,
+    run_id: str,
+    snapshots: str | None = None,
+    run_time: dt.datetime | None = None,
+) -> dict[str, DataFrame]:
+    """Store every product as ``folder/<product>``, then the manifest; return them read back.
+
+    Each product is built from the stored copies of the ones before it, and
+    its row count and fingerprint are taken while it is written.  With
+    ``snapshots``, the wide table is also written there as a CSV snapshot
+    stamped with ``run_time``.
+    """
+    spark = observations.sparkSession
+    stored: dict[str, DataFrame] = {}
+    written: dict[str, dict] = {}
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        stored[name], written[name] = sinks.write_observed(df, f"{folder}/{name}")
+        if name == "assemble" and snapshots is not None:
+            sinks.write_csv_snapshot(stored[name], snapshots, run_time or dt.datetime.now(dt.timezone.utc))
+        return stored[name]
+
+    build_products(observations, campaigns, stations, zones, keep)
+    sinks.write_manifest(spark, folder, run_id, written)
+    return stored
+
+
 def store_products(
     observations: DataFrame,
     campaigns: DataFrame,
@@ -134,16 +151,7 @@ def store_products(
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     run_id = f"{run_time:%Y-%m-%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     folder = f"{output.rstrip('/')}/runs/{run_id}"
-    stored: dict[str, DataFrame] = {}
-
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = sinks.write_table(df, f"{folder}/{name}")
-        if name == "assemble":
-            sinks.write_csv_snapshot(stored[name], f"{output.rstrip('/')}/snapshots", run_time)
-        return stored[name]
-
-    build_products(observations, campaigns, stations, zones, keep)
-    sinks.write_manifest(spark, folder, run_id, {name: df.count() for name, df in stored.items()})
+    store_run(observations, campaigns, stations, zones, folder, run_id, f"{output.rstrip('/')}/snapshots", run_time)
     return sinks.read_manifest(spark, folder).select("product", "n_rows")
 
 
