@@ -141,10 +141,8 @@ def unknown_class_audit(observations: DataFrame) -> DataFrame:
 def station_name_conflicts(stations: DataFrame) -> DataFrame:
     """Station names carried by two or more station codes, with the sorted codes."""
     named = stations.where(F.col("libelle_station").isNotNull())
-    agg = named.groupBy("libelle_station").agg(
-        F.count_distinct("code_station").alias("n_codes"), F.sort_array(F.collect_set("code_station")).alias("codes")
-    )
-    return agg.where(F.col("n_codes") >= 2)
+    agg = named.groupBy("libelle_station").agg(F.sort_array(F.collect_set("code_station")).alias("codes"))
+    return agg.select("libelle_station", F.size("codes").cast("long").alias("n_codes"), "codes").where(F.col("n_codes") >= 2)
 
 
 def station_name_variants(stations: DataFrame) -> DataFrame:

@@ -315,6 +315,20 @@ FROM (SELECT df.*, s.code_departement,
 WHERE r <= 10""",
         ),
         "department_dry_share_by_year": _q([H, RS, DDY], "SELECT * FROM ddy"),
+        "department_season_profile": _q(
+            [H, RS],
+            """
+SELECT code_departement, Mois, n_years, n_donnees, round_even(mean_pct, 2) AS mean_pct,
+       round_even(min_pct, 2) AS min_pct, round_even(max_pct, 2) AS max_pct, CAST(driest_year AS INTEGER) AS driest_year
+FROM (SELECT code_departement, Mois, count(*) OVER w AS n_years, sum(n) OVER w AS n_donnees,
+             avg(pct) OVER w AS mean_pct, min(pct) OVER w AS min_pct, max(pct) OVER w AS max_pct,
+             Annee AS driest_year, row_number() OVER (w ORDER BY pct DESC, Annee) AS rn
+      FROM (SELECT code_departement, Mois, Annee, count(*) AS n,
+                   count(*) FILTER (WHERE lib_ecoul3mod = 'Assec') / count(*) * 100 AS pct
+            FROM rs WHERE Annee IS NOT NULL GROUP BY code_departement, Mois, Annee)
+      WINDOW w AS (PARTITION BY code_departement, Mois))
+WHERE rn = 1""",
+        ),
         "dry_share_change": _q(
             [H, RS, DDY],
             """

@@ -15,7 +15,6 @@ from lowflow.operators.shares import count_with_flag, share_within, stack_offset
 from lowflow.plans.history import routine, routine_season
 
 
-
 def _dry():
     return classes.is_dry("lib_ecoul3mod")
 
@@ -161,14 +160,52 @@ def dry_onset(history: DataFrame) -> DataFrame:
 def department_dry_share_by_year(history: DataFrame) -> DataFrame:
     """Per department and year, the share of routine summer visits found dry."""
     rows = routine_season(history).where(F.col("Annee").isNotNull())
-    counts = rows.groupBy("code_departement", "Annee").agg(
-        F.count(F.lit(1)).alias("n_donnees"),
-        F.count_if(_dry()).alias("n_assecs"),
-        F.count_distinct("code_station").alias("n_stations"),
+    # Counted per station first, then rolled up: both steps combine map-side
+    # and the distinct station count needs no expansion of the rows.
+    per_station = rows.groupBy("code_departement", "Annee", "code_station").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_dry()).alias("n_dry")
+    )
+    counts = per_station.groupBy("code_departement", "Annee").agg(
+        F.sum("n").cast("long").alias("n_donnees"),
+        F.sum("n_dry").cast("long").alias("n_assecs"),
+        F.count("code_station").alias("n_stations"),
     )
     return counts.withColumn("pourcentage_assecs", percent("n_assecs", "n_donnees"))
 
 
+def department_season_profile(history: DataFrame) -> DataFrame:
+    """Per department and season month, the dry share of a typical year.
+
+    Each year's share of routine visits found dry in that month and
+    department counts once, whatever the number of visits: ``mean_pct`` is
+    their mean, with the driest and wettest years beside it, so a month of a
+    new season can be read against its usual level.  Shares are computed
+    unrounded and the results rounded half to even to 2 decimals.
+    """
+    rows = routine_season(history).where(F.col("Annee").isNotNull())
+    per_year = rows.groupBy("code_departement", "Mois", "Annee").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_dry()).alias("n_dry")
+    ).withColumn("pct", percent("n_dry", "n", digits=None))
+    profile = per_year.groupBy("code_departement", "Mois").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.sum("n").cast("long").alias("n_donnees"),
+        F.avg("pct").alias("mean_pct"),
+        F.min("pct").alias("min_pct"),
+        F.max("pct").alias("max_pct"),
+        F.min_by("Annee", F.struct(-F.col("pct"), F.col("Annee"))).alias("driest_year"),
+    )
+    return profile.select(
+        "code_departement",
+        "Mois",
+        "n_years",
+        "n_donnees",
+        F.bround("mean_pct", 2).alias("mean_pct"),
+        F.bround("min_pct", 2).alias("min_pct"),
+        F.bround("max_pct", 2).alias("max_pct"),
+        F.col("driest_year").cast("int").alias("driest_year"),
+    )
+
+
 def dry_share_change(by_year: DataFrame) -> DataFrame:
     """Change in each department's summer dry share from one year to the next.
 
