@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,40 +41,45 @@ PRODUCTS = (
     "alert_zones_selected",
 )
 
-Keep = Callable[[str, DataFrame], DataFrame]
+# ``keep`` receives one wave of products at a time, by name, and returns the
+# DataFrames later waves build on.
+Keep = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
 
 def build_products(observations: DataFrame, campaigns: DataFrame, stations: DataFrame, zones: DataFrame, keep: Keep) -> None:
-    """Build every product in dependency order, handing each to ``keep``.
+    """Build every product in dependency order, handing them to ``keep`` in waves.
 
-    ``keep(name, df)`` returns the DataFrame later products build on: the
-    lazy plan itself, or the product as stored and read back.
+    Products of one wave depend only on earlier waves, so ``keep`` may store
+    them concurrently.  It returns either the lazy plans themselves or the
+    products as stored and read back.
     """
-    wide = keep("assemble", H.assemble(observations, campaigns, stations))
-    hist = keep("classified_history", H.classify(wide))
-    latest = keep("latest_routine", L.latest_routine(hist))
-    keep("latest_complementary", L.latest_complementary(hist))
-    freq = keep("dry_frequency", S.dry_frequency(hist))
-    points = keep("station_points", L.station_points(latest, freq))
-    keep("station_timeline_3", T.station_timeline(hist, points, 3))
-    keep("station_timeline_4", T.station_timeline(hist, points, 4))
-    keep("class_shares_3", S.class_shares_3(hist))
-    keep("class_shares_4", S.class_shares_4(hist))
-    keep("monthly_dry_grid", S.monthly_dry_grid(hist))
-    keep("dry_spell_distribution", S.dry_spell_distribution(hist))
-    keep("alert_zones_selected", zones)
+    wide = keep({"assemble": H.assemble(observations, campaigns, stations), "alert_zones_selected": zones})["assemble"]
+    hist = keep({"classified_history": H.classify(wide)})["classified_history"]
+    first = keep(
+        {
+            "latest_routine": L.latest_routine(hist),
+            "latest_complementary": L.latest_complementary(hist),
+            "dry_frequency": S.dry_frequency(hist),
+            "class_shares_3": S.class_shares_3(hist),
+            "class_shares_4": S.class_shares_4(hist),
+            "monthly_dry_grid": S.monthly_dry_grid(hist),
+            "dry_spell_distribution": S.dry_spell_distribution(hist),
+        }
+    )
+    points = keep({"station_points": L.station_points(first["latest_routine"], first["dry_frequency"])})["station_points"]
+    keep({"station_timeline_3": T.station_timeline(hist, points, 3), "station_timeline_4": T.station_timeline(hist, points, 4)})
 
 
 def lazy_products(observations: DataFrame, campaigns: DataFrame, stations: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
     """All products as lazy DataFrames, by name."""
     products: dict[str, DataFrame] = {}
 
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        products[name] = df
-        return df
+    def keep(wave: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        products.update(wave)
+        return wave
 
     build_products(observations, campaigns, stations, zones, keep)
-    return products
+    return {name: products[name] for name in PRODUCTS}
 
 
 def bounded_inputs(
@@ -111,27 +117,38 @@ def store_run(
     run_id: str,
     snapshots: str | None = None,
     run_time: dt.datetime | None = None,
+    concurrent_jobs: int = 4,
 ) -> dict[str, DataFrame]:
     """Store every product as ``folder/<product>``, then the manifest; return them read back.
 
     Each product is built from the stored copies of the ones before it, and
-    its row count and fingerprint are taken while it is written.  With
-    ``snapshots``, the wide table is also written there as a CSV snapshot
-    stamped with ``run_time``.
+    its row count and fingerprint are taken while it is written.  The
+    products of a wave, and the CSV snapshot of the wide table (written to
+    ``snapshots`` when given, stamped with ``run_time``), run as up to
+    ``concurrent_jobs`` Spark jobs at once, so small products fill the
+    cluster side by side instead of queueing.  If any write fails, the
+    manifest is not written and the run never counts as finished.
     """
     spark = observations.sparkSession
     stored: dict[str, DataFrame] = {}
     written: dict[str, dict] = {}
-
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        stored[name], written[name] = sinks.write_observed(df, f"{folder}/{name}")
-        if name == "assemble" and snapshots is not None:
-            sinks.write_csv_snapshot(stored[name], snapshots, run_time or dt.datetime.now(dt.timezone.utc))
-        return stored[name]
-
-    build_products(observations, campaigns, stations, zones, keep)
-    sinks.write_manifest(spark, folder, run_id, written)
-    return stored
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        side_jobs = []
+
+        def keep(wave: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            jobs = {name: pool.submit(sinks.write_observed, df, f"{folder}/{name}") for name, df in wave.items()}
+            for name, job in jobs.items():
+                stored[name], written[name] = job.result()
+            if "assemble" in wave and snapshots is not None:
+                stamp = run_time or dt.datetime.now(dt.timezone.utc)
+                side_jobs.append(pool.submit(sinks.write_csv_snapshot, stored["assemble"], snapshots, stamp))
+            return {name: stored[name] for name in wave}
+
+        build_products(observations, campaigns, stations, zones, keep)
+        for job in side_jobs:
+            job.result()
+    sinks.write_manifest(spark, folder, run_id, {name: written[name] for name in PRODUCTS})
+    return {name: stored[name] for name in PRODUCTS}
 
 
 def store_products(
