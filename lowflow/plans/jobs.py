@@ -148,6 +148,10 @@ def department_season_profile(spark: SparkSession, root: str) -> DataFrame:
     return S.department_season_profile(_history(spark, root))
 
 
+def station_class_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return S.station_class_transitions(_history(spark, root))
+
+
 def dry_share_change(spark: SparkSession, root: str) -> DataFrame:
     return S.dry_share_change(S.department_dry_share_by_year(_history(spark, root)))
 

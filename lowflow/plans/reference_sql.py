@@ -315,6 +315,18 @@ FROM (SELECT df.*, s.code_departement,
 WHERE r <= 10""",
         ),
         "department_dry_share_by_year": _q([H, RS, DDY], "SELECT * FROM ddy"),
+        "station_class_transitions": _q(
+            [H, RS],
+            """
+SELECT code_departement, Annee, from_class, to_class, count(*) AS n_transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY code_departement, Annee, from_class) AS share
+FROM (SELECT code_departement, Annee, lib_ecoul3mod AS to_class,
+             lag(lib_ecoul3mod) OVER w AS from_class, row_number() OVER w AS rn
+      FROM rs WHERE Annee IS NOT NULL
+      WINDOW w AS (PARTITION BY code_departement, code_station, Annee ORDER BY date_campagne, obs_seq))
+WHERE rn > 1
+GROUP BY code_departement, Annee, from_class, to_class""",
+        ),
         "department_season_profile": _q(
             [H, RS],
             """

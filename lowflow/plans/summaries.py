@@ -206,6 +206,32 @@ def department_season_profile(history: DataFrame) -> DataFrame:
     )
 
 
+def station_class_transitions(history: DataFrame) -> DataFrame:
+    """How often consecutive routine summer visits move from one flow class to another.
+
+    Pairs are consecutive visits of one station within one department and
+    year (three classes, 'NA' included), in visit order.  Per department,
+    year and pair of classes: ``n_transitions`` and ``share``, the fraction
+    of the transitions leaving ``from_class`` that go to ``to_class`` (0 to
+    1, unrounded), an estimate of the chance that a stream in one state is
+    found in the other at the next visit.  The pairing sorts each station's
+    year of visits in one task; the counts then combine map-side.
+    """
+    rows = routine_season(history).where(F.col("Annee").isNotNull())
+    w = Window.partitionBy("code_departement", "code_station", "Annee").orderBy(*_visit_order())
+    pairs = rows.select(
+        "code_departement",
+        "Annee",
+        F.lag("lib_ecoul3mod").over(w).alias("from_class"),
+        F.col("lib_ecoul3mod").alias("to_class"),
+        (F.row_number().over(w) > 1).alias("__has_previous"),
+    ).where("__has_previous")
+    counts = pairs.groupBy("code_departement", "Annee", "from_class", "to_class").agg(
+        F.count(F.lit(1)).alias("n_transitions")
+    )
+    return counts.withColumn("share", share_within("n_transitions", ["code_departement", "Annee", "from_class"]))
+
+
 def dry_share_change(by_year: DataFrame) -> DataFrame:
     """Change in each department's summer dry share from one year to the next.
 
