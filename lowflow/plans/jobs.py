@@ -115,14 +115,7 @@ def complementary_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_periods(spark: SparkSession, root: str) -> DataFrame:
-    h = _history(spark, root)
-    return R.report_periods(
-        L.latest_routine(h),
-        L.latest_complementary(h),
-        S.class_shares_3(h),
-        S.monthly_dry_grid(h),
-        S.dry_spell_distribution(h),
-    )
+    return R.report_periods_from_history(_history(spark, root))
 
 
 def alert_zones_selected(spark: SparkSession, root: str, departments=None) -> DataFrame:
