@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,7 +188,10 @@ def refresh_full(
 
 def latest_run(spark: SparkSession, output: str) -> str:
     """Folder of the most recent finished run under ``output``."""
-    manifests = spark.read.schema("run_id string").json(f"{output.rstrip('/')}/runs/*/{sinks.MANIFEST}")
+    try:
+        manifests = spark.read.schema("run_id string").json(f"{output.rstrip('/')}/runs/*/{sinks.MANIFEST}")
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no finished run under {output}") from err
     run_id = manifests.agg(F.max("run_id")).first()[0]
     if run_id is None:
         raise FileNotFoundError(f"no finished run under {output}")
