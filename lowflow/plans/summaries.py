@@ -332,14 +332,29 @@ def station_dry_streak_current(history: DataFrame) -> DataFrame:
 
     ``current_streak`` is 0 when the latest visit was not dry; runs cross
     year ends.  An early-warning list: stations dry at every recent visit.
+
+    Visits are ordered within each station and year only.  Each year is
+    summarised (visits, visits not dry, dry run at its end), and the streak
+    is the dry run ending the last year with a visit that was not dry plus
+    every visit of the wholly dry years after it; so no task sorts more
+    than one station-year, and the rest is aggregation over at most one row
+    per year.
     """
     rows = routine_season(history).where(F.col("date_campagne").isNotNull())
-    positioned = run_position(rows, ["code_station"], _visit_order(), _dry(), "run_pos")
-    last = positioned.groupBy("code_station").agg(
-        F.max_by(F.struct("date_campagne", "run_pos"), F.struct(*_visit_order())).alias("last")
+    positioned = run_position(rows, ["code_station", "Annee"], _visit_order(), _dry(), "run_pos")
+    years = positioned.groupBy("code_station", "Annee").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("run_pos") == 0).alias("n_not_dry"),
+        F.max_by(F.struct("date_campagne", "run_pos"), F.struct(*_visit_order())).alias("last"),
+    )
+    last_break = F.max(F.when(F.col("n_not_dry") > 0, F.col("Annee"))).over(Window.partitionBy("code_station"))
+    years = years.withColumn("break_year", last_break)
+    after_break = F.col("break_year").isNull() | (F.col("Annee") > F.col("break_year"))
+    streak = F.coalesce(F.sum(F.when(after_break, F.col("n"))), F.lit(0)) + F.coalesce(
+        F.max(F.when(F.col("Annee") == F.col("break_year"), F.col("last.run_pos"))), F.lit(0)
     )
-    return last.select(
-        "code_station", F.col("last.date_campagne").alias("last_visit"), F.col("last.run_pos").alias("current_streak")
+    return years.groupBy("code_station").agg(
+        F.max_by("last.date_campagne", "Annee").alias("last_visit"), streak.cast("long").alias("current_streak")
     )
 
 
