@@ -255,20 +255,87 @@ def longest_dry_run_overall(history: DataFrame) -> DataFrame:
 
     Runs cross year ends here.  ``run_start`` and ``run_end`` date the first
     longest run (earliest start); a station never dry has 0 and null dates.
+
+    Visits are ordered within each station and year only.  A run is either
+    inside one year or joins the dry run ending one year, the wholly dry
+    years after it and the dry run opening the next; the joined runs come
+    from a per-station window over one summary row per year, so no task
+    sorts more than one station-year.
     """
     rows = routine_season(history).where(F.col("date_campagne").isNotNull())
-    positioned = run_position(rows, ["code_station"], _visit_order(), _dry(), "run_pos", run_key="run_id")
-    runs = positioned.groupBy("code_station", "run_id").agg(
-        F.max("run_pos").alias("length"),
-        F.min(F.when(F.col("run_id").isNotNull(), F.col("date_campagne"))).alias("start"),
-        F.max(F.when(F.col("run_id").isNotNull(), F.col("date_campagne"))).alias("end"),
+    positioned = run_position(rows, ["code_station", "Annee"], _visit_order(), _dry(), "run_pos", run_key="run_id")
+    date, run_id, run_pos = F.col("date_campagne"), F.col("run_id"), F.col("run_pos")
+    inside = (
+        positioned.where(run_id.isNotNull())
+        .groupBy("code_station", "Annee", "run_id")
+        .agg(F.count(F.lit(1)).alias("length"), F.min(date).alias("start"), F.max(date).alias("end"))
+        .select("code_station", "length", "start", "end")
+    )
+    years = positioned.groupBy("code_station", "Annee").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(run_pos == 0).alias("n_not_dry"),
+        F.count_if(run_id == 0).alias("lead"),
+        F.max(F.when(run_id == 0, date)).alias("lead_end"),
+        F.min(date).alias("first_date"),
+        F.max(date).alias("last_date"),
+        F.max_by(run_pos, F.struct(*_visit_order())).alias("trail"),
+        F.max_by(F.when(run_pos == 1, date), F.when(run_pos == 1, run_id)).alias("trail_start"),
+    )
+    order = Window.partitionBy("code_station").orderBy("Annee")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    broken = F.col("n_not_dry") > 0
+
+    def at_last_break(col: F.Column) -> F.Column:
+        """``col`` of the latest earlier year holding a visit that was not dry."""
+        return F.last(F.when(broken, col), ignorenulls=True).over(before)
+
+    years = years.withColumn("cum_n", F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "next_first", F.lead("first_date").over(order)
+    )
+    has_break = F.max(F.when(broken, F.lit(1))).over(before).isNotNull()
+    dry_years_since = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.coalesce(at_last_break(F.col("cum_n")), F.lit(0))
+    trail_b = at_last_break(F.col("trail"))
+    carry = F.when(has_break, trail_b).otherwise(F.lit(0)) + dry_years_since
+    carry_start = (
+        F.when(has_break & (trail_b > 0), at_last_break(F.col("trail_start")))
+        .when(has_break, at_last_break(F.col("next_first")))
+        .otherwise(F.first("first_date").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    chained = years.select(
+        "code_station",
+        "n",
+        "lead",
+        "lead_end",
+        "first_date",
+        "last_date",
+        broken.alias("broken"),
+        carry.alias("carry"),
+        carry_start.alias("carry_start"),
+        F.lag("last_date").over(order).alias("prev_last"),
+        F.lead("Annee").over(order).isNull().alias("is_last"),
+    )
+    # A run entering a year with a visit that was not dry ends with its opening run.
+    entering = chained.where(F.col("broken") & (F.col("carry") > 0)).select(
+        "code_station",
+        (F.col("carry") + F.col("lead")).alias("length"),
+        F.col("carry_start").alias("start"),
+        F.when(F.col("lead") > 0, F.col("lead_end")).otherwise(F.col("prev_last")).alias("end"),
+    )
+    # A run still going at the last visit, when the last year was wholly dry.
+    open_end = chained.where(~F.col("broken") & F.col("is_last")).select(
+        "code_station",
+        (F.col("carry") + F.col("n")).alias("length"),
+        F.when(F.col("carry") > 0, F.col("carry_start")).otherwise(F.col("first_date")).alias("start"),
+        F.col("last_date").alias("end"),
     )
-    best = runs.groupBy("code_station").agg(
+    never = years.select("code_station", F.lit(0).cast("long").alias("length"), F.lit(None).cast("date").alias("start"), F.lit(None).cast("date").alias("end"))
+    candidates = inside.unionByName(entering).unionByName(open_end).unionByName(never)
+    best = candidates.groupBy("code_station").agg(
         F.min_by(F.struct("length", "start", "end"), F.struct(-F.col("length"), F.col("start"))).alias("best")
     )
     return best.select(
         "code_station",
-        F.col("best.length").alias("longest_run"),
+        F.col("best.length").cast("long").alias("longest_run"),
         F.col("best.start").alias("run_start"),
         F.col("best.end").alias("run_end"),
     )
