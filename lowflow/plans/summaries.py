@@ -258,28 +258,34 @@ def longest_dry_run_overall(history: DataFrame) -> DataFrame:
 
     Visits are ordered within each station and year only.  A run is either
     inside one year or joins the dry run ending one year, the wholly dry
-    years after it and the dry run opening the next; the joined runs come
-    from a per-station window over one summary row per year, so no task
-    sorts more than one station-year.
+    years after it and the dry run opening the next.  Each year is reduced
+    to a summary row (its best inside run, opening and closing dry runs,
+    visits) and a per-station window over those rows chains them, so no
+    task sorts more than one station-year and every step runs once: one
+    large shuffle for the visit order, one small one per station.
     """
     rows = routine_season(history).where(F.col("date_campagne").isNotNull())
     positioned = run_position(rows, ["code_station", "Annee"], _visit_order(), _dry(), "run_pos", run_key="run_id")
-    date, run_id, run_pos = F.col("date_campagne"), F.col("run_id"), F.col("run_pos")
-    inside = (
-        positioned.where(run_id.isNotNull())
-        .groupBy("code_station", "Annee", "run_id")
-        .agg(F.count(F.lit(1)).alias("length"), F.min(date).alias("start"), F.max(date).alias("end"))
-        .select("code_station", "length", "start", "end")
-    )
-    years = positioned.groupBy("code_station", "Annee").agg(
+    date, run_id = F.col("date_campagne"), F.col("run_id")
+    # One row per dry run of a station-year, and one for its visits not dry (null run_id).
+    runs = positioned.groupBy("code_station", "Annee", "run_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(run_pos == 0).alias("n_not_dry"),
-        F.count_if(run_id == 0).alias("lead"),
-        F.max(F.when(run_id == 0, date)).alias("lead_end"),
-        F.min(date).alias("first_date"),
-        F.max(date).alias("last_date"),
-        F.max_by(run_pos, F.struct(*_visit_order())).alias("trail"),
-        F.max_by(F.when(run_pos == 1, date), F.when(run_pos == 1, run_id)).alias("trail_start"),
+        F.min(date).alias("start"),
+        F.max(date).alias("end"),
+        F.max(F.struct(*_visit_order())).alias("last_key"),
+        F.max_by("run_pos", F.struct(*_visit_order())).alias("last_pos"),
+    )
+    run = F.struct(F.col("n").cast("long").alias("length"), "start", "end")
+    years = runs.groupBy("code_station", "Annee").agg(
+        F.sum("n").alias("n"),
+        F.coalesce(F.sum(F.when(run_id.isNull(), F.col("n"))), F.lit(0)).alias("n_not_dry"),
+        F.coalesce(F.max(F.when(run_id == 0, F.col("n"))), F.lit(0)).alias("lead"),
+        F.max(F.when(run_id == 0, F.col("end"))).alias("lead_end"),
+        F.min("start").alias("first_date"),
+        F.max("end").alias("last_date"),
+        F.max_by("last_pos", "last_key").alias("trail"),
+        F.max_by("start", run_id).alias("trail_start"),
+        F.min_by(F.when(run_id.isNotNull(), run), F.when(run_id.isNotNull(), F.struct(-F.col("n"), F.col("start")))).alias("inside"),
     )
     order = Window.partitionBy("code_station").orderBy("Annee")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -293,9 +299,12 @@ def longest_dry_run_overall(history: DataFrame) -> DataFrame:
         "next_first", F.lead("first_date").over(order)
     )
     has_break = F.max(F.when(broken, F.lit(1))).over(before).isNotNull()
-    dry_years_since = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.coalesce(at_last_break(F.col("cum_n")), F.lit(0))
     trail_b = at_last_break(F.col("trail"))
-    carry = F.when(has_break, trail_b).otherwise(F.lit(0)) + dry_years_since
+    # Dry visits running into this year: the closing run of the last year with
+    # a visit not dry, then every visit of the wholly dry years after it.
+    carry = F.when(has_break, trail_b).otherwise(F.lit(0)) + (
+        F.coalesce(F.sum("n").over(before), F.lit(0)) - F.coalesce(at_last_break(F.col("cum_n")), F.lit(0))
+    )
     carry_start = (
         F.when(has_break & (trail_b > 0), at_last_break(F.col("trail_start")))
         .when(has_break, at_last_break(F.col("next_first")))
@@ -308,34 +317,42 @@ def longest_dry_run_overall(history: DataFrame) -> DataFrame:
         "lead_end",
         "first_date",
         "last_date",
+        "inside",
         broken.alias("broken"),
         carry.alias("carry"),
         carry_start.alias("carry_start"),
         F.lag("last_date").over(order).alias("prev_last"),
         F.lead("Annee").over(order).isNull().alias("is_last"),
     )
-    # A run entering a year with a visit that was not dry ends with its opening run.
-    entering = chained.where(F.col("broken") & (F.col("carry") > 0)).select(
-        "code_station",
-        (F.col("carry") + F.col("lead")).alias("length"),
-        F.col("carry_start").alias("start"),
-        F.when(F.col("lead") > 0, F.col("lead_end")).otherwise(F.col("prev_last")).alias("end"),
+    c = F.col
+    # A run entering a year with a visit not dry ends with that year's opening run.
+    entering = F.when(
+        c("broken") & (c("carry") > 0),
+        F.struct(
+            (c("carry") + c("lead")).cast("long").alias("length"),
+            c("carry_start").alias("start"),
+            F.when(c("lead") > 0, c("lead_end")).otherwise(c("prev_last")).alias("end"),
+        ),
     )
     # A run still going at the last visit, when the last year was wholly dry.
-    open_end = chained.where(~F.col("broken") & F.col("is_last")).select(
-        "code_station",
-        (F.col("carry") + F.col("n")).alias("length"),
-        F.when(F.col("carry") > 0, F.col("carry_start")).otherwise(F.col("first_date")).alias("start"),
-        F.col("last_date").alias("end"),
+    open_end = F.when(
+        ~c("broken") & c("is_last"),
+        F.struct(
+            (c("carry") + c("n")).cast("long").alias("length"),
+            F.when(c("carry") > 0, c("carry_start")).otherwise(c("first_date")).alias("start"),
+            c("last_date").alias("end"),
+        ),
+    )
+    never = F.struct(F.lit(0).cast("long").alias("length"), F.lit(None).cast("date").alias("start"), F.lit(None).cast("date").alias("end"))
+    candidates = chained.select(
+        "code_station", F.explode(F.filter(F.array(c("inside"), entering, open_end, never), lambda x: x.isNotNull())).alias("cand")
     )
-    never = years.select("code_station", F.lit(0).cast("long").alias("length"), F.lit(None).cast("date").alias("start"), F.lit(None).cast("date").alias("end"))
-    candidates = inside.unionByName(entering).unionByName(open_end).unionByName(never)
     best = candidates.groupBy("code_station").agg(
-        F.min_by(F.struct("length", "start", "end"), F.struct(-F.col("length"), F.col("start"))).alias("best")
+        F.min_by(c("cand"), F.struct(-c("cand.length"), c("cand.start"))).alias("best")
     )
     return best.select(
         "code_station",
-        F.col("best.length").cast("long").alias("longest_run"),
+        F.col("best.length").alias("longest_run"),
         F.col("best.start").alias("run_start"),
         F.col("best.end").alias("run_end"),
     )
