@@ -44,29 +44,26 @@ def station_chart_images(timeline: DataFrame) -> DataFrame:
     a date are counted but not drawn.  Columns: code_station, file_name,
     n_obs, svg.
     """
-    dated = timeline.where(F.col("date_campagne").isNotNull())
-    spans = timeline.groupBy("code_station").agg(
+    # One pass over the timeline: per station its span of years, its visit
+    # count and its dated visits (a station's visits, a bounded list).
+    visit = F.struct("date_campagne", "obs_seq", "mois_num", "Annee", "Couleur", "label_p")
+    charts = timeline.groupBy("code_station").agg(
         F.first("label_png", ignorenulls=True).alias("label_png"),
         F.min("Annee").alias("lo"),
         F.max("Annee").alias("hi"),
         F.count(F.lit(1)).alias("n_obs"),
+        F.sort_array(F.collect_list(F.when(F.col("date_campagne").isNotNull(), visit))).alias("visits"),
     )
-    tiles = dated.join(spans.select("code_station", "lo"), "code_station").select(
-        "code_station",
-        F.struct(
-            "date_campagne",
-            "obs_seq",
-            F.concat(
-                F.lit('<rect x="'), _s(MARGIN_LEFT + (F.col("mois_num") - 1) * CELL),
-                F.lit('" y="'), _s(MARGIN_TOP + (F.col("Annee") - F.col("lo")) * CELL),
-                F.lit(f'" width="{CELL - 1}" height="{CELL - 1}" fill="'),
-                escape(F.regexp_replace("Couleur", "\n", " ")),
-                F.lit('"><title>'), escape(F.col("label_p")), F.lit("</title></rect>"),
-            ).alias("svg"),
-        ).alias("tile"),
-    )
-    drawn = tiles.groupBy("code_station").agg(F.sort_array(F.collect_list("tile")).alias("tiles"))
-    charts = spans.join(drawn, "code_station", "left")
+
+    def tile(v: Column) -> Column:
+        return F.concat(
+            F.lit('<rect x="'), _s(MARGIN_LEFT + (v["mois_num"] - 1) * CELL),
+            F.lit('" y="'), _s(MARGIN_TOP + (v["Annee"] - F.col("lo")) * CELL),
+            F.lit(f'" width="{CELL - 1}" height="{CELL - 1}" fill="'),
+            escape(F.regexp_replace(v["Couleur"], "\n", " ")),
+            F.lit('"><title>'), escape(v["label_p"]), F.lit("</title></rect>"),
+        )
+
     years = F.sequence(F.col("lo"), F.col("hi"))
     year_labels = F.array_join(
         F.transform(
@@ -86,7 +83,7 @@ def station_chart_images(timeline: DataFrame) -> DataFrame:
         F.lit(f'<svg xmlns="http://www.w3.org/2000/svg" width="{MARGIN_LEFT + 12 * CELL}" height="'), _s(height), F.lit('">'),
         F.lit(month_labels),
         F.coalesce(year_labels, F.lit("")),
-        F.coalesce(F.array_join(F.transform("tiles", lambda t: t["svg"]), ""), F.lit("")),
+        F.coalesce(F.array_join(F.transform("visits", tile), ""), F.lit("")),
         F.lit("</svg>"),
     )
     return charts.select(
