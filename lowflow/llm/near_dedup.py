@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,21 +128,30 @@ def _maybe_similar(a: str, b: str) -> Column:
     return sum(differing[1:], differing[0]) <= DIFFERENT
 
 
+def _unpacked(value: bytes) -> np.ndarray:
+    """Shingle hashes from their kept bytes."""
+    wide = np.zeros((len(value) // KEPT, 8), np.uint8)
+    wide[:, :KEPT] = np.frombuffer(value, np.uint8).reshape(-1, KEPT)
+    return wide.view(np.uint64).ravel()
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` of a hundred of their union."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate([a, b]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets share at least ``percent`` of a hundred of their union."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def unpacked(value: bytes) -> np.ndarray:
-            wide = np.zeros((len(value) // KEPT, 8), np.uint8)
-            wide[:, :KEPT] = np.frombuffer(value, np.uint8).reshape(-1, KEPT)
-            return wide.view(np.uint64).ravel()
-
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("left"), batch.column("right")):
-                both = np.sort(np.concatenate([unpacked(x.as_py()), unpacked(y.as_py())]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+                keep.append(_similar(_unpacked(x.as_py()), _unpacked(y.as_py()), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
@@ -153,6 +162,45 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(confirm, pairs.select("a", "b").schema)
 
 
+def links_between(members: DataFrame, sets: DataFrame, percent: int, block_bytes: int = 1 << 20) -> DataFrame:
+    """Links (a, b) between documents outside their group's component ``main`` and all others of the group.
+
+    ``members``: main, doc_id, component. A group is cut into blocks of about ``block_bytes`` of shingles, and
+    blocks are compared as wholes, so no pair becomes a row unless it is a link.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                left, right = left.as_py(), right.as_py()
+                bits = [np.array([x["bits"] for x in side], np.int64).view(np.uint64) for side in (left, right)]
+                differ = bits[0][:, None, :] ^ bits[1][None, :, :]
+                count = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=2, dtype=np.int64)
+                joined: dict[int, int] = {}
+
+                def top(x: int) -> int:
+                    while x in joined:
+                        x = joined[x]
+                    return x
+
+                own = [[_unpacked(x["shingles"]) for x in side] for side in (left, right)]
+                for i, k in np.argwhere(count <= DIFFERENT).tolist():
+                    a, b = top(left[i]["component"]), top(right[k]["component"])
+                    if a != b and _similar(own[0][i], own[1][k], percent):
+                        joined[max(a, b)] = min(a, b)
+                        links.append((left[i]["doc_id"], right[k]["doc_id"]))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], batch.column("main").type) for i in (0, 1)], names=["a", "b"])
+
+    full = members.join(sets.select("doc_id", "bits", "shingles"), "doc_id")
+    sizes = members.join(sets.select("doc_id", F.length("shingles").alias("size")), "doc_id").groupBy("main").agg(F.ceil(F.sum("size") / block_bytes).alias("blocks"))
+    full = full.join(sizes, "main").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    block = lambda rows, name: rows.groupBy("main", "block").agg(F.collect_list(F.struct("doc_id", "component", "bits", "shingles")).alias(name)).drop("block")
+    pairs = block(full.filter("component != main"), "left").join(block(full, "right"), "main")
+    kind = members.schema["doc_id"].dataType
+    return pairs.mapInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+
+
 def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` (doc_id, component) after joining the components that ``links`` connect."""
     of = lambda side: labels.select(F.col("doc_id").alias(side), F.col("component").alias(f"c{side}"))
@@ -192,12 +240,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = 75)
 
     # Buckets whose documents lie in several components: those outside the pivot's against all others.
     placed = buckets.join(labels, "doc_id").join(labels.select(F.col("doc_id").alias("pivot"), F.col("component").alias("main")), "pivot")
-    outside = placed.filter("component != main").select("key", F.col("doc_id").alias("a"), F.col("component").alias("ca"), "pivot")
-    open_keys = outside.groupBy("key").agg(F.count("*").alias("n"))
-    inside = placed.join(open_keys.select("key"), "key", "left_semi").select("key", F.col("doc_id").alias("b"), F.col("component").alias("cb"), (F.col("component") != F.col("main")).alias("out"))
-    rest = outside.join(side("a"), "a").join(inside.join(side("b"), "b"), "key")
-    rest = rest.filter((F.col("ca") != F.col("cb")) & (F.col("b") != F.col("pivot")) & (~F.col("out") | (F.col("a") < F.col("b"))) & worth)
-    labels = _relabelled(labels, stored(similar_pairs(rest.select("a", "b").distinct(), sets, percent), "links"))
+    open_keys = placed.filter("component != main").select("key").distinct()
+    members = placed.join(open_keys, "key", "left_semi").groupBy("main", "doc_id", "component").agg(F.count("*").alias("n")).drop("n")
+    labels = _relabelled(labels, stored(links_between(members, sets, percent), "links"))
 
     found = all_sets.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
     found = found.join(labels.withColumnRenamed("doc_id", "first"), "first", "left")
