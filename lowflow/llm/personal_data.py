@@ -176,7 +176,8 @@ def span_text(spans: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data of every text: doc_id, n_email, n_ip, n_card, n_phone (of fixed form), base_sha256 of those spans, spans (all)."""
     found = private_spans(docs.select("doc_id", "text"), train(docs))
-    counts = [F.size(F.filter("fixed", lambda x, i=i: x.kind == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])]
+    kinds = F.transform("fixed", lambda x: x.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(span_text(F.col("fixed")).cast("binary"), 256).alias("base_sha256"), span_text(F.concat("fixed", "added")).alias("spans"))
 
 

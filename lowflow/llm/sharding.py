@@ -80,7 +80,14 @@ def quantised(df: DataFrame, names: list[str], bits: int) -> list[Column]:
     numbers = {name: _order_number(df, name) for name in names}
     shares = F.array(*(F.lit(i / 2**bits) for i in range(1, 2**bits)))
     edges = df.agg(*(F.percentile_approx(x, shares, 10_000).alias(name) for name, x in numbers.items())).first()
-    return [F.coalesce(F.size(F.filter(F.array(*(F.lit(float(e)) for e in sorted(set(edges[name])))), lambda e, x=x: e < x)), F.lit(0)) if edges[name] else F.lit(0) for name, x in numbers.items()]
+
+    def place(number: Column, cuts: list[float] | None) -> Column:
+        if not cuts:
+            return F.lit(0)
+        below = F.filter(F.array(*(F.lit(float(c)) for c in sorted(set(cuts)))), lambda c: c < number)
+        return F.coalesce(F.size(below), F.lit(0))
+
+    return [place(x, edges[name]) for name, x in numbers.items()]
 
 
 def shard(docs: DataFrame, dimensions: list[str], shards: int = 40, bits: int = 5) -> DataFrame:
