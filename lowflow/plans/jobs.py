@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lowflow.plans import history as H
 from lowflow.plans import latest as L
+from lowflow.plans import quality as Q
 from lowflow.plans import report as R
 from lowflow.plans import summaries as S
 from lowflow.plans import timelines as T
@@ -25,6 +26,12 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return H.classified_history(t.observations, t.campaigns, t.stations)
 
 
+def _current_history(spark: SparkSession, root: str) -> DataFrame:
+    """The classified history with one row per visit: no replays, no replaced revisions, no repeated campaigns."""
+    t = SurveyTables.load(spark, root)
+    return H.classified_history(Q.current_observations(t.observations), t.campaigns.distinct(), t.stations)
+
+
 def assemble(spark: SparkSession, root: str) -> DataFrame:
     t = SurveyTables.load(spark, root)
     return H.assemble(t.observations, t.campaigns, t.stations)
@@ -64,17 +71,17 @@ def station_status(spark: SparkSession, root: str) -> DataFrame:
 
 def station_timeline_3(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
-    return T.station_timeline(h, _points(h), 3)
+    return T.station_timeline(h, L.latest_routine(h), 3)
 
 
 def station_timeline_4(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
-    return T.station_timeline(h, _points(h), 4)
+    return T.station_timeline(h, L.latest_routine(h), 4)
 
 
 def station_history_nested(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
-    return T.station_history_nested(T.station_timeline(h, _points(h), 3))
+    return T.station_history_nested(T.station_timeline(h, L.latest_routine(h), 3))
 
 
 def station_year_span(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +133,7 @@ def alert_zones_selected(spark: SparkSession, root: str, departments=None) -> Da
 
 
 def departments_with_stations(spark: SparkSession, root: str) -> DataFrame:
-    return R.departments_with_stations(read_table(spark, root, "departments"), _points(_history(spark, root)))
+    return R.departments_with_stations(read_table(spark, root, "departments"), L.latest_routine(_history(spark, root)))
 
 
 def dry_onset(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +149,7 @@ def department_season_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_class_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return S.station_class_transitions(_history(spark, root))
+    return S.station_class_transitions(_current_history(spark, root))
 
 
 def dry_share_change(spark: SparkSession, root: str) -> DataFrame:
@@ -308,9 +315,8 @@ def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     from lowflow.session import new_run_folder
     from lowflow.streaming import arrival
 
-    return arrival.refresh_on_arrival(
-        spark, root, new_run_folder(spark, "arrival"), survey_root=root, file_glob="observations.parquet"
-    )
+    landing, files = arrival.landing_of(spark, root)
+    return arrival.refresh_on_arrival(spark, landing, new_run_folder(spark, "arrival"), survey_root=root, file_glob=files)
 
 
 def landings_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +324,8 @@ def landings_per_day(spark: SparkSession, root: str) -> DataFrame:
     from lowflow.session import new_run_folder
     from lowflow.streaming import arrival
 
-    return arrival.landings_per_day(spark, root, new_run_folder(spark, "landings"), file_glob="observations.parquet")
+    landing, files = arrival.landing_of(spark, root)
+    return arrival.landings_per_day(spark, landing, new_run_folder(spark, "landings"), file_glob=files)
 
 
 def station_chart_images(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +333,7 @@ def station_chart_images(spark: SparkSession, root: str) -> DataFrame:
     from lowflow.plans import render
 
     h = _history(spark, root)
-    return render.station_chart_images(T.station_timeline(h, _points(h), 3))
+    return render.station_chart_images(T.station_timeline(h, L.latest_routine(h), 3))
 
 
 def drought_map_page(spark: SparkSession, root: str) -> DataFrame:
@@ -349,9 +356,19 @@ def drought_map_page(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_dry_streak_current(spark: SparkSession, root: str) -> DataFrame:
-    return S.station_dry_streak_current(_history(spark, root))
+    return S.station_dry_streak_current(_current_history(spark, root))
 
 
 def campaign_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = SurveyTables.load(spark, root)
     return S.campaign_coverage(t.observations, t.campaigns, t.stations)
+
+
+def station_newly_dry(spark: SparkSession, root: str) -> DataFrame:
+    return S.station_newly_dry(_current_history(spark, root))
+
+
+def one_station_history(spark: SparkSession, root: str, code_station: str | None = None) -> DataFrame:
+    """The history of ``code_station`` (default: the smallest code that has one)."""
+    h = _history(spark, root)
+    return T.one_station_history(h, h.agg({"code_station": "min"}).first()[0] if code_station is None else code_station)

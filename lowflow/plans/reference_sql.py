@@ -53,6 +53,15 @@ def _iso(x: str) -> str:
     return f"strftime({x}, '%Y-%m-%d')"
 
 
+def _current(sql: str) -> str:
+    """``sql`` over one row per visit: its highest revision, and each campaign once."""
+    visits = (
+        "(SELECT * FROM observations QUALIFY row_number() OVER (PARTITION BY code_station, code_campagne,"
+        " code_departement ORDER BY revision DESC, obs_seq DESC) = 1) o"
+    )
+    return sql.replace("observations o", visits).replace("JOIN campaigns c", "JOIN (SELECT DISTINCT * FROM campaigns) c")
+
+
 def _with(ctes: list[tuple[str, str]], body: str) -> str:
     return "WITH " + ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes) + "\n" + body
 
@@ -315,7 +324,7 @@ FROM (SELECT df.*, s.code_departement,
 WHERE r <= 10""",
         ),
         "department_dry_share_by_year": _q([H, RS, DDY], "SELECT * FROM ddy"),
-        "station_class_transitions": _q(
+        "station_class_transitions": _current(_q(
             [H, RS],
             """
 SELECT code_departement, Annee, from_class, to_class, count(*) AS n_transitions,
@@ -326,7 +335,7 @@ FROM (SELECT code_departement, Annee, lib_ecoul3mod AS to_class,
       WINDOW w AS (PARTITION BY code_departement, code_station, Annee ORDER BY date_campagne, obs_seq))
 WHERE rn > 1
 GROUP BY code_departement, Annee, from_class, to_class""",
-        ),
+        )),
         "department_season_profile": _q(
             [H, RS],
             """
@@ -431,7 +440,7 @@ GROUP BY k HAVING count(DISTINCT libelle_station) >= 2""",
 SELECT {UTC_DAY} AS landing_day, code_departement, count(*) AS n_rows, count(DISTINCT code_station) AS n_stations
 FROM observations GROUP BY ALL""",
         "snapshot_csv": ASSEMBLE_TEXT,
-        "station_dry_streak_current": _q(
+        "station_dry_streak_current": _current(_q(
             [H, RS],
             """
 , seq AS (
@@ -444,14 +453,25 @@ SELECT l.code_station, l.date_campagne AS last_visit,
        CASE WHEN l.dry THEN l.rn - COALESCE((SELECT max(p.rn) FROM seq p WHERE p.code_station = l.code_station AND NOT p.dry), 0)
             ELSE 0 END AS current_streak
 FROM seq l WHERE l.rn = l.n""",
-        ),
+        )),
+        "station_newly_dry": _current(_q(
+            [H],
+            """
+SELECT code_station, libelle_station, code_departement, before_date AS flowing_date, date_campagne AS dry_date
+FROM (SELECT *, lag(date_campagne) OVER w AS before_date, lag(lib_ecoul3mod) OVER w AS before,
+             lead(obs_seq) OVER w AS later
+      FROM h WHERE libelle_type_campagne = 'usuelle' AND date_campagne IS NOT NULL
+      WINDOW w AS (PARTITION BY code_station ORDER BY date_campagne, obs_seq))
+WHERE later IS NULL AND lib_ecoul3mod = 'Assec' AND before = 'Ecoulement visible'""",
+        )),
         "campaign_coverage": """
 SELECT c.code_campagne, c.code_departement, c.date_campagne, c.libelle_type_campagne,
        COALESCE(v.n_visited, 0) AS n_visited, COALESCE(a.n_active, 0) AS n_active,
-       v.n_visited / a.n_active AS coverage
+       COALESCE(v.n_visited, 0) / a.n_active AS coverage
 FROM (SELECT DISTINCT code_campagne, code_departement, date_campagne, libelle_type_campagne FROM campaigns) c
 LEFT JOIN (SELECT code_campagne, code_departement, count(DISTINCT code_station) AS n_visited
-           FROM observations GROUP BY ALL) v
+           FROM observations JOIN stations USING (code_station, code_departement)
+           WHERE etat_station = 'Active' GROUP BY ALL) v
   ON c.code_campagne = v.code_campagne AND c.code_departement IS NOT DISTINCT FROM v.code_departement
 LEFT JOIN (SELECT code_departement, count(*) AS n_active FROM stations WHERE etat_station = 'Active' GROUP BY ALL) a
   ON c.code_departement IS NOT DISTINCT FROM a.code_departement""",

@@ -83,6 +83,23 @@ def lazy_products(observations: DataFrame, campaigns: DataFrame, stations: DataF
     return {name: products[name] for name in PRODUCTS}
 
 
+def within_bounds(
+    observations: DataFrame,
+    campaigns: DataFrame,
+    stations: DataFrame,
+    departments: Sequence[str] | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+    start: dt.date = HISTORY_START,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three survey tables cut to ``departments`` (None: all) and to [start, as_of]; null dates stay."""
+    observations = observations.where(in_dates("date_observation", start, as_of, keep_null=True))
+    campaigns = campaigns.where(in_dates("date_campagne", start, as_of, keep_null=True))
+    if departments is None:
+        return observations, campaigns, stations
+    chosen = in_departments("code_departement", departments)
+    return observations.where(chosen), campaigns.where(chosen), stations.where(chosen)
+
+
 def bounded_inputs(
     spark: SparkSession,
     root: str,
@@ -95,18 +112,9 @@ def bounded_inputs(
     Observations and campaigns dated outside the range are left out; rows
     with null dates stay.  ``departments=None`` keeps every department.
     """
-    obs = read_table(spark, root, "observations").where(in_dates("date_observation", start, as_of, keep_null=True))
-    camp = read_table(spark, root, "campaigns").where(in_dates("date_campagne", start, as_of, keep_null=True))
-    st = read_table(spark, root, "stations")
-    zones = read_table(spark, root, "alert_zones")
-    if departments is None:
-        chosen = read_table(spark, root, "departments")
-    else:
-        obs = obs.where(in_departments("code_departement", departments))
-        camp = camp.where(in_departments("code_departement", departments))
-        st = st.where(in_departments("code_departement", departments))
-        chosen = departments
-    return obs, camp, st, R.alert_zones_selected(zones, chosen)
+    tables = (read_table(spark, root, name) for name in ("observations", "campaigns", "stations"))
+    chosen = read_table(spark, root, "departments") if departments is None else departments
+    return *within_bounds(*tables, departments, as_of, start), R.alert_zones_selected(read_table(spark, root, "alert_zones"), chosen)
 
 
 def store_run(
@@ -163,13 +171,14 @@ def store_products(
     """Store every product of one run under ``output``; return (product, n_rows).
 
     Layout: ``output/runs/<run_id>/<product>`` Parquet tables with the
-    manifest written last, and ``output/snapshots/assemble_<minute>.csv``.
+    manifest written last, and ``snapshots/assemble_<minute>.csv`` beside them,
+    so runs within one minute do not meet.
     """
     spark = observations.sparkSession
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     run_id = f"{run_time:%Y-%m-%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     folder = f"{output.rstrip('/')}/runs/{run_id}"
-    store_run(observations, campaigns, stations, zones, folder, run_id, f"{output.rstrip('/')}/snapshots", run_time)
+    store_run(observations, campaigns, stations, zones, folder, run_id, f"{folder}/snapshots", run_time)
     return sinks.read_manifest(spark, folder).select("product", "n_rows")
 
 

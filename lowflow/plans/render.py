@@ -117,7 +117,8 @@ def drought_map_page(status: DataFrame, periods: DataFrame, shares: DataFrame, g
     x = (F.col("lon") - lon0) / (lon1 - lon0) * MAP_WIDTH
     y = (F.lit(lat1) - F.col("lat")) / (lat1 - lat0) * MAP_HEIGHT
     radius = F.lit(2.0) + F.sqrt(F.coalesce("pourcentage_assecs", F.lit(0.0))) / 2
-    points = status.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    points = status.where(F.col("lon").between(lon0, lon1) & F.col("lat").between(lat0, lat1))
+    number = lambda value: F.format_string("%.1f", value)
     legend = "".join(f'<span style="color:{c}">&#9679; {escape_text(k)}</span> ' for k, c in PALETTE_3.items())
     parts = [
         _fixed(0, spark, "<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Low-flow report</title></head><body><h1>Low-flow report</h1><ul>"),
@@ -125,8 +126,8 @@ def drought_map_page(status: DataFrame, periods: DataFrame, shares: DataFrame, g
                    F.concat(F.lit("<li>"), escape(F.col("product")), F.lit(": "), escape(F.col("period")), F.lit("</li>"))),
         _fixed(2, spark, f'</ul><h2>Latest routine state</h2><p>{legend}</p><svg xmlns="http://www.w3.org/2000/svg" width="{MAP_WIDTH}" height="{MAP_HEIGHT}">'),
         _fragments(3, points, F.col("code_station"), F.concat(
-            F.lit('<circle cx="'), F.format_number(x, 1), F.lit('" cy="'), F.format_number(y, 1),
-            F.lit('" r="'), F.format_number(radius, 1), F.lit('" fill="'), escape(F.regexp_replace("Couleur", "\n", " ")),
+            F.lit('<circle cx="'), number(x), F.lit('" cy="'), number(y),
+            F.lit('" r="'), number(radius), F.lit('" fill="'), escape(F.regexp_replace("Couleur", "\n", " ")),
             F.lit('"><title>'), escape(F.coalesce("label_point", F.lit(""))), F.lit("</title></circle>"))),
         _fixed(4, spark, "</svg><h2>Flow classes of the latest year</h2><table><tr><th>month</th><th>department</th><th>class</th><th>visits</th><th>share</th></tr>"),
         _fragments(5, shares, F.concat_ws("|", "Mois", F.coalesce("code_departement", F.lit("")), F.lpad(F.coalesce("class_rank", F.lit(9)).cast("string"), 2, "0"), F.coalesce("class_raw", F.lit(""))),

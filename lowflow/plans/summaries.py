@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lowflow.functions import classes
 from lowflow.functions.numbers import percent, ratio_text, whole_percent_text
 from lowflow.operators.grids import complete_grid
-from lowflow.operators.joins import natural_join
+from lowflow.operators.joins import natural_join, semi_join
 from lowflow.operators.ranking import top_k_per_group
 from lowflow.operators.runs import run_position
 from lowflow.operators.shares import count_with_flag, share_within, stack_offsets
@@ -232,6 +232,30 @@ def station_class_transitions(history: DataFrame) -> DataFrame:
     return counts.withColumn("share", share_within("n_transitions", ["code_departement", "Annee", "from_class"]))
 
 
+def station_newly_dry(history: DataFrame) -> DataFrame:
+    """Stations whose latest routine visit found them dry right after one that found them flowing.
+
+    ``history`` holds one row per visit.  Any month counts; visits without a
+    date do not.  Both dates are returned for the alert list.
+    """
+    rows = history.where((F.col("libelle_type_campagne") == "usuelle") & F.col("date_campagne").isNotNull())
+    latest_first = Window.partitionBy("code_station").orderBy(F.desc("date_campagne"), F.desc("obs_seq"))
+    last_two = rows.withColumn("place", F.row_number().over(latest_first)).where("place <= 2")
+
+    def at(place: int, column: str) -> F.Column:
+        return F.max(F.when(F.col("place") == place, F.col(column)))
+
+    pairs = last_two.groupBy("code_station").agg(
+        at(1, "libelle_station").alias("libelle_station"),
+        at(1, "code_departement").alias("code_departement"),
+        at(2, "date_campagne").alias("flowing_date"),
+        at(1, "date_campagne").alias("dry_date"),
+        at(2, "lib_ecoul3mod").alias("before"),
+        at(1, "lib_ecoul3mod").alias("now"),
+    )
+    return pairs.where((F.col("now") == "Assec") & (F.col("before") == "Ecoulement visible")).drop("before", "now")
+
+
 def dry_share_change(by_year: DataFrame) -> DataFrame:
     """Change in each department's summer dry share from one year to the next.
 
@@ -273,7 +297,7 @@ def longest_dry_run_overall(history: DataFrame) -> DataFrame:
         F.min(date).alias("start"),
         F.max(date).alias("end"),
         F.max(F.struct(*_visit_order())).alias("last_key"),
-        F.max_by("run_pos", F.struct(*_visit_order())).alias("last_pos"),
+        F.max("run_pos").alias("last_pos"),
     )
     run = F.struct(F.col("n").cast("long").alias("length"), "start", "end")
     years = runs.groupBy("code_station", "Annee").agg(
@@ -429,7 +453,7 @@ def station_dry_streak_current(history: DataFrame) -> DataFrame:
     years = positioned.groupBy("code_station", "Annee").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("run_pos") == 0).alias("n_not_dry"),
-        F.max_by(F.struct("date_campagne", "run_pos"), F.struct(*_visit_order())).alias("last"),
+        F.max_by(F.struct("date_campagne", "run_pos"), F.struct(*_visit_order(), "run_pos")).alias("last"),
     )
     last_break = F.max(F.when(F.col("n_not_dry") > 0, F.col("Annee"))).over(Window.partitionBy("code_station"))
     years = years.withColumn("break_year", last_break)
@@ -443,20 +467,18 @@ def station_dry_streak_current(history: DataFrame) -> DataFrame:
 
 
 def campaign_coverage(observations: DataFrame, campaigns: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per campaign, stations visited against the active stations of its department.
+    """Per campaign, active stations visited against all active stations of its department.
 
     Complementary campaigns often visit part of the network only; coverage
-    shows how much.  Visits count distinct stations, so replays and
-    corrections count once.
+    shows how much, from 0 to 1 (null where a department has no active
+    station).  Visits count distinct stations, so replays and corrections
+    count once; inactive stations count on neither side.
     """
-    visited = observations.groupBy("code_campagne", "code_departement").agg(
+    in_use = stations.where(F.col("etat_station") == "Active").select("code_station", "code_departement")
+    visited = semi_join(observations, in_use, ["code_station", "code_departement"]).groupBy("code_campagne", "code_departement").agg(
         F.count_distinct("code_station").alias("n_visited")
     )
-    active = (
-        stations.where(F.col("etat_station") == "Active")
-        .groupBy("code_departement")
-        .agg(F.count(F.lit(1)).alias("n_active"))
-    )
+    active = in_use.groupBy("code_departement").agg(F.count(F.lit(1)).alias("n_active"))
     camps = campaigns.select("code_campagne", "code_departement", "date_campagne", "libelle_type_campagne").distinct()
     joined = natural_join(natural_join(camps, visited, ["code_campagne", "code_departement"]), active, ["code_departement"])
     return joined.select(
@@ -466,5 +488,5 @@ def campaign_coverage(observations: DataFrame, campaigns: DataFrame, stations: D
         "libelle_type_campagne",
         F.coalesce("n_visited", F.lit(0)).cast("long").alias("n_visited"),
         F.coalesce("n_active", F.lit(0)).cast("long").alias("n_active"),
-        F.try_divide(F.col("n_visited").cast("double"), F.col("n_active")).alias("coverage"),
+        F.try_divide(F.coalesce("n_visited", F.lit(0)).cast("double"), F.col("n_active")).alias("coverage"),
     )
