@@ -32,6 +32,7 @@ from lowflow.llm.storage import stored
 ORDER = 4
 #: Half the width of a language's band: so many times the distance between its quartiles, and more for short texts.
 SPREAD, SHORT = 4.0, 6.0
+SALTS = 256
 
 
 def _symbols() -> np.ndarray:
@@ -204,12 +205,15 @@ def judge(measured: DataFrame, spread: float = SPREAD, short: float = SHORT) ->
     measured = measured.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     quartile = F.percentile_approx("bits", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
     bands = measured.filter(~F.col("base_failed")).groupBy(F.coalesce("lang", F.lit("")).alias("band")).agg(quartile.alias("q"))
-    joined = measured.withColumn("band", F.coalesce("lang", F.lit(""))).join(bands, "band", "left")
+    # Most documents may share one language, so its limits are repeated and its documents dealt over the copies.
+    bands = bands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = measured.withColumn("band", F.coalesce("lang", F.lit(""))).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    joined = salted.join(bands, ["band", "salt"], "left")
     q = lambda i: F.get("q", F.lit(i))
     room = spread * (q(2) - q(0)) + short / F.sqrt(F.greatest(F.col("n_bytes"), F.lit(1)))
     joined = joined.withColumn("low", q(1) - room).withColumn("high", q(1) + room)
     kept = ~F.col("base_failed") & F.coalesce(F.col("bits").between(F.col("low"), F.col("high")), F.lit(False))
-    return joined.withColumn("kept", kept).drop("band", "q")
+    return joined.withColumn("kept", kept).drop("band", "salt", "q")
 
 
 def filter_by_perplexity(docs: DataFrame) -> DataFrame:
