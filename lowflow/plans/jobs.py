@@ -53,20 +53,12 @@ def dry_frequency(spark: SparkSession, root: str) -> DataFrame:
     return S.dry_frequency(_history(spark, root))
 
 
-def _points(history: DataFrame) -> DataFrame:
-    return L.station_points(L.latest_routine(history), S.dry_frequency(history))
-
-
 def station_points(spark: SparkSession, root: str) -> DataFrame:
-    return _points(_history(spark, root))
-
-
-def _status(history: DataFrame) -> DataFrame:
-    return L.station_status_from_latest(L.latest_routine(history), S.dry_frequency(history))
+    return L.map_points(L.latest_routine_with_frequency(_history(spark, root)))
 
 
 def station_status(spark: SparkSession, root: str) -> DataFrame:
-    return _status(_history(spark, root))
+    return L.status_from_history(_history(spark, root))
 
 
 def station_timeline_3(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +110,7 @@ def duration_legend_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def complementary_coverage(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
-    return L.complementary_coverage(_status(h), L.latest_complementary(h))
+    return L.complementary_coverage(L.status_from_history(h), L.latest_complementary(h))
 
 
 def report_periods(spark: SparkSession, root: str) -> DataFrame:

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowflow.functions import classes, dates, geo
+from lowflow.functions.numbers import percent
 from lowflow.functions.text import iso_date, label
 from lowflow.operators.joins import natural_join, semi_join
 from lowflow.operators.ranking import first_per_group, keep_max
 from lowflow.plans.history import complementary, routine
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("Mois_campagne", dates.month_start("date_campagne")).where(F.col("Mois_campagne").isNotNull())
+
+
+def _latest_first() -> list[F.Column]:
+    """Latest month, then the smallest station code, department and source position."""
+    return [-F.unix_date("Mois_campagne"), F.col("code_station"), F.col("code_departement"), F.col("obs_seq")]
+
+
 def latest_per_name(rows: DataFrame) -> DataFrame:
     """One row per station name: the latest campaign month wins.
 
@@ -19,16 +31,7 @@ def latest_per_name(rows: DataFrame) -> DataFrame:
     sharing a name collapse to one row.  Ties go to the smallest station code,
     then department, then source position.  Rows without a month never win.
     """
-    dated = rows.withColumn("Mois_campagne", dates.month_start("date_campagne")).where(
-        F.col("Mois_campagne").isNotNull()
-    )
-    order = [
-        -F.unix_date("Mois_campagne"),
-        F.col("code_station"),
-        F.col("code_departement"),
-        F.col("obs_seq"),
-    ]
-    return first_per_group(dated, ["libelle_station"], order)
+    return first_per_group(_dated(rows), ["libelle_station"], _latest_first())
 
 
 def latest_routine(history: DataFrame) -> DataFrame:
@@ -37,6 +40,35 @@ def latest_routine(history: DataFrame) -> DataFrame:
     return latest.withColumn("Couleur", classes.lookup_colour("lib_ecoul3mod", classes.PALETTE_3))
 
 
+def latest_routine_with_frequency(history: DataFrame) -> DataFrame:
+    """``latest_routine`` with each row's summer dry frequency, in one read of the history.
+
+    One aggregate per station code and name holds both its latest row and its
+    counts; the latest row per name is then picked from that small table.
+    Without summer visits the frequency columns are null.
+    """
+    rows = _dated(routine(history))
+    rest = [c for c in rows.columns if c not in ("code_station", "libelle_station")]
+    summer = F.col("Mois").isin(list(classes.SEASON_MONTHS))
+    stations = rows.groupBy("code_station", "libelle_station").agg(
+        F.min_by(F.struct(*rest), F.struct(*_latest_first())).alias("latest"),
+        F.count_if(summer).alias("n"),
+        F.count_if(summer & classes.is_dry("lib_ecoul3mod")).alias("n_dry"),
+    )
+    seen = F.col("n") > 0
+    stations = stations.select(
+        *[c if c in ("code_station", "libelle_station") else F.col(f"latest.{c}").alias(c) for c in rows.columns],
+        F.when(seen, F.col("n")).alias("n_donnees"),
+        F.when(seen, F.col("n_dry")).alias("n_assecs"),
+    )
+    latest = first_per_group(stations, ["libelle_station"], _latest_first())
+    return (
+        latest.withColumn("Couleur", classes.lookup_colour("lib_ecoul3mod", classes.PALETTE_3))
+        .withColumn("pourcentage_assecs", percent("n_assecs", "n_donnees"))
+        .withColumn("taille_point", F.sqrt("pourcentage_assecs"))
+    )
+
+
 def with_lon_lat(df: DataFrame) -> DataFrame:
     """Replace Lambert-93 x and y by WGS84 longitude and latitude."""
     x, y = "coordonnee_x_station", "coordonnee_y_station"
@@ -56,17 +88,18 @@ def latest_complementary(history: DataFrame) -> DataFrame:
     )
 
 
-def station_points(latest: DataFrame, frequency: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def station_points(latest: DataFrame, frequency: DataFrame) -> DataFrame:
     """Map points: latest-routine stations with position and summer dry share.
 
     Left join to the dry frequency on code and name (null matching null); a
-    station without summer visits shows 0 percent but null counts.  ``keep``
-    names extra columns of ``latest`` to carry along at the end.
+    station without summer visits shows 0 percent but null counts.
     """
-    keep = keep or []
-    points = latest.select("code_station", "libelle_station", "coordonnee_x_station", "coordonnee_y_station", "code_departement", *keep)
-    joined = natural_join(points, frequency, ["code_station", "libelle_station"])
-    return with_lon_lat(joined).select(
+    return map_points(natural_join(latest, frequency, ["code_station", "libelle_station"]))
+
+
+def map_points(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Map points from latest rows that carry their dry frequency; ``keep`` names further columns for the end."""
+    return with_lon_lat(latest).select(
         "code_station",
         "libelle_station",
         "code_departement",
@@ -95,15 +128,9 @@ def with_status_label(status: DataFrame) -> DataFrame:
     return status.withColumn("label_point", label(F.col("libelle_station"), "; dern. obs.:", iso_date("date_campagne")))
 
 
-def station_status_from_latest(latest: DataFrame, frequency: DataFrame) -> DataFrame:
-    """``station_status`` built in one pass from the latest routine rows.
-
-    Map points are exactly the latest routine rows, so each point's colour and
-    date are those of its own row; this avoids joining the points back to the
-    latest rows.
-    """
-    points = station_points(latest.withColumnRenamed("Couleur", "__colour").withColumnRenamed("date_campagne", "__date"), frequency, keep=["__colour", "__date"])
-    return with_status_label(points.withColumnRenamed("__colour", "Couleur").withColumnRenamed("__date", "date_campagne"))
+def status_from_history(history: DataFrame) -> DataFrame:
+    """``station_status`` in one read of the history: each point's colour and date are those of its own latest row."""
+    return with_status_label(map_points(latest_routine_with_frequency(history), keep=["Couleur", "date_campagne"]))
 
 
 def complementary_coverage(status: DataFrame, latest_comp: DataFrame) -> DataFrame:

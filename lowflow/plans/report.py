@@ -42,45 +42,45 @@ def report_periods(latest: DataFrame, latest_comp: DataFrame, shares: DataFrame,
 def report_periods_from_history(history: DataFrame) -> DataFrame:
     """``report_periods`` read straight off the classified history.
 
-    The same rows as building the five products and taking their periods,
-    in two passes over the history instead of five with a sort: the latest
-    routine months need each station name's latest month, and every other
-    period is an extreme of one column, all taken in one aggregate.  The
-    latest complementary month is the largest complementary month; the
-    class-share year is the largest routine year when it has a summer visit;
-    the grid and the dry spells both span the years of routine summer visits.
+    The same rows as building the five products and taking their periods, in
+    one pass over the history: one aggregate per station name holds its latest
+    routine month and the extremes every other period needs, and a roll-up of
+    these gives the periods.  The latest complementary month is the largest
+    complementary month; the class-share year is the largest routine year when
+    it has a summer visit; the grid and the dry spells both span the years of
+    routine summer visits.
     """
     kind = F.col("libelle_type_campagne")
     routine_rows = kind == classes.ROUTINE
     season_rows = routine_rows & F.col("Mois").isin(list(classes.SEASON_MONTHS))
     month = month_start("date_campagne")
-    latest_routine_months = (
-        history.where(routine_rows & month.isNotNull())
-        .groupBy("libelle_station")
-        .agg(F.max(month).alias("m"))
-        .select(F.lit("latest_routine").alias("product"), month_year_text("m").alias("period"))
-    )
-    ext = history.agg(
+    by_name = history.groupBy("libelle_station").agg(
+        F.max(F.when(routine_rows, month)).alias("routine_month"),
         F.max(F.when(kind != classes.ROUTINE, month)).alias("comp_month"),
         F.max(F.when(routine_rows, F.col("Annee"))).alias("routine_year"),
         F.min(F.when(season_rows, F.col("Annee"))).alias("lo"),
         F.max(F.when(season_rows, F.col("Annee"))).alias("hi"),
     )
+    ext = by_name.agg(
+        F.collect_set("routine_month").alias("routine_months"),
+        F.max("comp_month").alias("comp_month"),
+        F.max("routine_year").alias("routine_year"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+    )
+
+    def period(product: str, text: F.Column) -> F.Column:
+        return F.struct(F.lit(product).alias("product"), text.alias("period"))
+
     span = F.when(F.col("lo").isNotNull(), F.concat_ws("-", "lo", "hi"))
-    others = ext.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("latest_complementary").alias("product"), month_year_text("comp_month").alias("period")),
-                F.struct(
-                    F.lit("class_shares").alias("product"),
-                    F.when(F.col("hi") == F.col("routine_year"), F.col("routine_year").cast("string")).alias("period"),
-                ),
-                F.struct(F.lit("monthly_dry_grid").alias("product"), span.alias("period")),
-                F.struct(F.lit("dry_spell_distribution").alias("product"), span.alias("period")),
-            )
-        )
+    others = F.array(
+        period("latest_complementary", month_year_text("comp_month")),
+        period("class_shares", F.when(F.col("hi") == F.col("routine_year"), F.col("routine_year").cast("string"))),
+        period("monthly_dry_grid", span),
+        period("dry_spell_distribution", span),
     )
-    return latest_routine_months.unionByName(others).where(F.col("period").isNotNull()).distinct()
+    months = F.transform("routine_months", lambda m: period("latest_routine", month_year_text(m)))
+    return ext.select(F.inline(F.concat(months, others))).where(F.col("period").isNotNull())
 
 
 def alert_zones_selected(zones: DataFrame, departments: Sequence[str] | DataFrame) -> DataFrame:

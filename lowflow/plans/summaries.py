@@ -12,7 +12,7 @@ from lowflow.operators.joins import natural_join, semi_join
 from lowflow.operators.ranking import top_k_per_group
 from lowflow.operators.runs import run_position
 from lowflow.operators.shares import count_with_flag, share_within, stack_offsets
-from lowflow.plans.history import routine, routine_season
+from lowflow.plans.history import in_season, routine, routine_season
 
 
 def _dry():
@@ -33,11 +33,12 @@ def dry_frequency(history: DataFrame) -> DataFrame:
 
 
 def _class_shares(history: DataFrame, class_col: str, levels) -> DataFrame:
-    rows = routine(history)
-    latest_year = rows.agg(F.max("Annee")).scalar()
-    season = routine_season(history).where(F.col("Annee") == latest_year)
     keys = ["Mois", "Annee", "code_departement"]
-    counts = season.groupBy(*keys, F.col(class_col).alias("class_raw")).agg(F.count(F.lit(1)).alias("NB"))
+    counts = routine(history).groupBy(*keys, F.col(class_col).alias("class_raw")).agg(F.count(F.lit(1)).alias("NB"))
+    # A year's counts are at most months x departments x classes, whatever the number of visits.
+    years = counts.groupBy("Annee").agg(F.collect_list(F.struct(*counts.columns)).alias("counts"))
+    latest = years.agg(F.max_by("counts", "Annee").alias("counts"))
+    counts = in_season(latest.select(F.inline("counts")))
     rank = classes.level_rank("class_raw", levels)
     return counts.select(
         *keys,

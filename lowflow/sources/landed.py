@@ -4,13 +4,14 @@ Each page body is JSON ``{"count": n, "first": ..., "data": [records]}``.
 Bodies are parsed once into Spark's VARIANT type: ``try_parse_json`` yields
 null for a cut-off body, and ``schema_of_variant`` tells a JSON number from a
 string, which a parse straight into a struct would silently coerce.  Pages
-landed twice (same endpoint, department, page number and body) collapse to the
-copy with the lowest ``page_id`` before anything is parsed.
+landed twice (same endpoint, department, page number and body) count once, as
+the copy with the lowest ``page_id``.  Bodies are parsed where they lie and
+compared by a 256-bit hash, so they are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STATION_ENDPOINT = "stations"
@@ -40,9 +41,21 @@ RECORD_COLUMNS = [
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Pages with re-landed copies collapsed to their lowest ``page_id``."""
-    return pages.groupBy("endpoint", "dept", "page_no", "body").agg(F.min("page_id").alias("page_id"))
+def repeated_pages(pages: DataFrame) -> DataFrame:
+    """``page_id`` of every page that landed before under a lower ``page_id``."""
+    slim = pages.select("page_id", "endpoint", "dept", "page_no", F.sha2("body", 256).alias("digest"))
+    first = F.min("page_id").over(Window.partitionBy("endpoint", "dept", "page_no", "digest"))
+    return slim.withColumn("first", first).where(F.col("page_id") > F.col("first")).select("page_id")
+
+
+def _without_repeats(found: DataFrame, pages: DataFrame) -> DataFrame:
+    """Rows of ``found`` that do not come from a repeated page.
+
+    An outer join and a filter: Spark would move an anti join below the parsing, where it carries the bodies.
+    """
+    repeats = repeated_pages(pages).select(F.col("page_id").alias("__repeat"))
+    joined = found.join(repeats, F.col("page_id") == F.col("__repeat"), "left")
+    return joined.where(F.col("__repeat").isNull()).drop("__repeat")
 
 
 def _field(rec: Column, name: str) -> Column:
@@ -61,16 +74,16 @@ def _is_number(value: Column) -> Column:
 
 
 def _records(pages: DataFrame) -> DataFrame:
-    """One row per record of each valid distinct page, with fault flags."""
-    parsed = distinct_pages(pages).withColumn("doc", F.try_parse_json("body"))
-    valid = parsed.where(F.col("doc").isNotNull())
-    exploded = valid.select(
+    """One row per record of each page with its fault, and one without ``rec_no`` per page that is not JSON."""
+    parsed = pages.withColumn("doc", F.try_parse_json("body"))
+    exploded = parsed.select(
         "page_id",
         "endpoint",
         "dept",
         "page_no",
-        F.posexplode(F.try_variant_get("doc", "$.data", "array<variant>")).alias("pos", "rec"),
-    )
+        F.col("doc").isNull().alias("cut_off"),
+        F.posexplode_outer(F.try_variant_get("doc", "$.data", "array<variant>")).alias("pos", "rec"),
+    ).where(F.col("cut_off") | F.col("pos").isNotNull())
     rec = F.col("rec")
     date_text = _text(rec, "date_observation")
     date_value = F.when(date_text.rlike(ISO_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
@@ -100,7 +113,7 @@ def _records(pages: DataFrame) -> DataFrame:
         only(is_station, _text(rec, "etat_station")).alias("etat_station"),
         only(is_station, F.try_variant_get(_field(rec, "coordonnee_x_station"), "$", "double")).alias("coordonnee_x_station"),
         only(is_station, F.try_variant_get(_field(rec, "coordonnee_y_station"), "$", "double")).alias("coordonnee_y_station"),
-        F.when(bad_date, "bad_date").when(bad_number, "bad_number").alias("fault"),
+        F.when(F.col("cut_off"), "bad_json").when(bad_date, "bad_date").when(bad_number, "bad_number").alias("fault"),
     )
 
 
@@ -111,7 +124,7 @@ def ingest_landed_pages(pages: DataFrame) -> DataFrame:
     coordinate that is not a JSON number is left out.  Fields of the other
     endpoint are null.  Text keeps its exact characters, escapes decoded.
     """
-    return _records(pages).where(F.col("fault").isNull()).select(*RECORD_COLUMNS)
+    return _without_repeats(_records(pages).where(F.col("fault").isNull()).select(*RECORD_COLUMNS), pages)
 
 
 def quarantine_landed_pages(pages: DataFrame) -> DataFrame:
@@ -120,11 +133,5 @@ def quarantine_landed_pages(pages: DataFrame) -> DataFrame:
     A cut-off page gives one row with a null ``rec_no`` and reason 'bad_json';
     a record gives 'bad_date' or 'bad_number' (a date fault wins).
     """
-    distinct = distinct_pages(pages)
-    bad_pages = distinct.where(F.try_parse_json("body").isNull()).select(
-        "page_id", "endpoint", "dept", "page_no", F.lit(None).cast("int").alias("rec_no"), F.lit("bad_json").alias("reason")
-    )
-    bad_records = _records(pages).where(F.col("fault").isNotNull()).select(
-        "page_id", "endpoint", "dept", "page_no", "rec_no", F.col("fault").alias("reason")
-    )
-    return bad_pages.unionByName(bad_records)
+    faults = _records(pages).where(F.col("fault").isNotNull())
+    return _without_repeats(faults.select("page_id", "endpoint", "dept", "page_no", "rec_no", F.col("fault").alias("reason")), pages)

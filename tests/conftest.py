@@ -19,12 +19,11 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(shuffle_partitions=8)
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        # Only where the cluster names no shared folder, as on a laptop.
-        folder = tempfile.mkdtemp(prefix="lowflow-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        # Only where the cluster names no shared folder, as on a laptop; a running session does not take the setting.
+        session.stop()
+        session = local_session(shuffle_partitions=8, spark__checkpoint__dir=tempfile.mkdtemp(prefix="lowflow-test-"))
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
