@@ -344,7 +344,9 @@ def drought_map_page(spark: SparkSession, root: str) -> DataFrame:
     periods = R.report_periods(
         latest, stored["latest_complementary"], stored["class_shares_3"], stored["monthly_dry_grid"], stored["dry_spell_distribution"]
     )
-    return render.drought_map_page(status, periods, stored["class_shares_3"], stored["monthly_dry_grid"], stored["dry_spell_distribution"])
+    return render.drought_map_page(
+        status, periods, stored["class_shares_3"], stored["class_shares_4"], stored["monthly_dry_grid"], stored["dry_spell_distribution"]
+    )
 
 
 def station_dry_streak_current(spark: SparkSession, root: str) -> DataFrame:

@@ -102,12 +102,22 @@ def _fixed(section: int, spark, html: str) -> DataFrame:
     return spark.range(1).select(F.lit(section).alias("section"), F.lit("").alias("position"), F.lit(html).alias("html"))
 
 
-def drought_map_page(status: DataFrame, periods: DataFrame, shares: DataFrame, grid: DataFrame, spells: DataFrame) -> DataFrame:
+def _share_rows(section: int, shares: DataFrame) -> DataFrame:
+    """Table rows of class shares, in three or four classes."""
+    department = F.coalesce("code_departement", F.lit(""))
+    rank = F.lpad(F.coalesce("class_rank", F.lit(9)).cast("string"), 2, "0")
+    return _fragments(section, shares, F.concat_ws("|", "Mois", department, rank, F.coalesce("class_raw", F.lit(""))),
+                      F.concat(F.lit("<tr><td>"), F.col("Mois"), F.lit("</td><td>"), escape(F.coalesce("code_departement", F.lit("NA"))),
+                               F.lit("</td><td>"), escape(F.col("class_raw")), F.lit("</td><td>"), F.col("Label"),
+                               F.lit("</td><td>"), F.col("Label_p"), F.lit("</td></tr>")))
+
+
+def drought_map_page(status: DataFrame, periods: DataFrame, shares_3: DataFrame, shares_4: DataFrame, grid: DataFrame, spells: DataFrame) -> DataFrame:
     """The report page as ordered HTML fragments (section, position, html).
 
     Sections: title with the periods, the station map (an SVG circle per
     mapped station, coloured by latest class, sized by summer dry share),
-    the class shares of the latest year, the monthly dryness grid and the
+    the class shares of the latest year in three and in four classes, the monthly dryness grid and the
     dry-spell distribution.  Concatenating ``html`` in (section, position)
     order gives the page; ``write_page`` does that with a distributed sort.
     """
@@ -120,6 +130,7 @@ def drought_map_page(status: DataFrame, periods: DataFrame, shares: DataFrame, g
     points = status.where(F.col("lon").between(lon0, lon1) & F.col("lat").between(lat0, lat1))
     number = lambda value: F.format_string("%.1f", value)
     legend = "".join(f'<span style="color:{c}">&#9679; {escape_text(k)}</span> ' for k, c in PALETTE_3.items())
+    head = "<table><tr><th>month</th><th>department</th><th>class</th><th>visits</th><th>share</th></tr>"
     parts = [
         _fixed(0, spark, "<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Low-flow report</title></head><body><h1>Low-flow report</h1><ul>"),
         _fragments(1, periods, F.concat_ws("|", "product", "period"),
@@ -129,21 +140,20 @@ def drought_map_page(status: DataFrame, periods: DataFrame, shares: DataFrame, g
             F.lit('<circle cx="'), number(x), F.lit('" cy="'), number(y),
             F.lit('" r="'), number(radius), F.lit('" fill="'), escape(F.regexp_replace("Couleur", "\n", " ")),
             F.lit('"><title>'), escape(F.coalesce("label_point", F.lit(""))), F.lit("</title></circle>"))),
-        _fixed(4, spark, "</svg><h2>Flow classes of the latest year</h2><table><tr><th>month</th><th>department</th><th>class</th><th>visits</th><th>share</th></tr>"),
-        _fragments(5, shares, F.concat_ws("|", "Mois", F.coalesce("code_departement", F.lit("")), F.lpad(F.coalesce("class_rank", F.lit(9)).cast("string"), 2, "0"), F.coalesce("class_raw", F.lit(""))),
-                   F.concat(F.lit("<tr><td>"), F.col("Mois"), F.lit("</td><td>"), escape(F.coalesce("code_departement", F.lit("NA"))),
-                            F.lit("</td><td>"), escape(F.col("class_raw")), F.lit("</td><td>"), F.col("Label"),
-                            F.lit("</td><td>"), F.col("Label_p"), F.lit("</td></tr>"))),
-        _fixed(6, spark, "</table><h2>Share of routine summer visits found dry</h2><table><tr><th>year</th><th>month</th><th>dry/visits</th><th>share</th></tr>"),
-        _fragments(7, grid, F.concat_ws("|", F.coalesce(F.col("Annee").cast("string"), F.lit("")), "Mois"),
+        _fixed(4, spark, f"</svg><h2>Flow classes of the latest year</h2>{head}"),
+        _share_rows(5, shares_3),
+        _fixed(6, spark, f"</table><h2>The same in four classes</h2>{head}"),
+        _share_rows(7, shares_4),
+        _fixed(8, spark, "</table><h2>Share of routine summer visits found dry</h2><table><tr><th>year</th><th>month</th><th>dry/visits</th><th>share</th></tr>"),
+        _fragments(9, grid, F.concat_ws("|", F.coalesce(F.col("Annee").cast("string"), F.lit("")), "Mois"),
                    F.concat(F.lit("<tr><td>"), F.coalesce(F.col("Annee").cast("string"), F.lit("NA")), F.lit("</td><td>"), F.col("Mois"),
                             F.lit("</td><td>"), F.col("Label"), F.lit("</td><td>"), F.col("Label_p"), F.lit("</td></tr>"))),
-        _fixed(8, spark, "</table><h2>Longest dry spell per station</h2><table><tr><th>year</th><th>longest run</th><th>stations</th><th>share</th></tr>"),
-        _fragments(9, spells, F.concat_ws("|", F.col("Annee").cast("string"), F.lpad(F.col("max_nb_mois_assec").cast("string"), 4, "0")),
+        _fixed(10, spark, "</table><h2>Longest dry spell per station</h2><table><tr><th>year</th><th>longest run</th><th>stations</th><th>share</th></tr>"),
+        _fragments(11, spells, F.concat_ws("|", F.col("Annee").cast("string"), F.lpad(F.col("max_nb_mois_assec").cast("string"), 4, "0")),
                    F.concat(F.lit("<tr><td>"), F.col("Annee").cast("string"), F.lit("</td><td>"), escape(F.col("label")),
                             F.lit("</td><td>"), F.col("nb_station").cast("string"), F.lit("</td><td>"),
                             F.format_number(F.col("pct") * 100, 1), F.lit("%</td></tr>"))),
-        _fixed(10, spark, "</table></body></html>"),
+        _fixed(12, spark, "</table></body></html>"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
