@@ -1,11 +1,17 @@
 """Reject documents whose text a language model finds too predictable or too surprising.
 
-The model is a modified Kneser-Ney character n-gram model.  Spark counts the
-n-grams of all texts; since every symbol is one of 64, there are at most
-64 ** 4 of them, so the model's size has a fixed bound whatever the corpus.
-It is kept as sorted arrays of n-gram hashes (six bits a symbol, free of
-collisions) with their discounted probabilities, and of contexts with their
-back-off weights.  Each language has its own lower and upper limit of the
+The model has two levels.  The upper one knows every pair of neighbouring words
+of the corpus by the number of different words that it follows, as in
+Kneser-Ney smoothing; it grows with the corpus and is only ever held in parts,
+each by one task.  What it has not seen is spelt by the lower one, a modified
+Kneser-Ney model of characters.  Since a symbol there is one of 64, it has at
+most 64 ** 4 n-grams, kept as sorted arrays of n-gram hashes (six bits a
+symbol, free of collisions) with their discounted probabilities, and of
+contexts with their back-off weights.
+
+A text is judged by what the other texts say: the words that a pair follows in
+the text itself do not count for it, so copies of a text do not make it
+predictable.  Each language has its own lower and upper limit of the
 perplexity, taken from all its documents.
 
 Null and empty texts have no words and are rejected by the word count. A null
@@ -25,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lowflow.llm.bytetext import SPACE, Chunk, chunks, hashes, mixed, words
+from lowflow.llm.bytetext import CASELESS, SPACE, Chunk, chunks, hashes, mixed, words
 from lowflow.llm.shipping import ship_package
 from lowflow.llm.storage import stored
 
@@ -33,6 +39,12 @@ ORDER = 4
 #: Half the width of a language's band: so many times the distance between its quartiles, and more for short texts.
 SPREAD, SHORT = 4.0, 6.0
 SALTS = 256
+#: Bytes of text whose word pairs one task holds at a time, and bytes of text sent to these tasks together.
+PART, BLOCK = 1 << 25, 1 << 23
+#: What the discount takes from each pair's count for pairs that were not seen.
+DISCOUNT = 0.75
+_PAIR = np.dtype([("pair", "<u8"), ("before", "<u4"), ("spelt", "<f4")])
+_RUN = np.dtype([("text", "<i8"), ("n", "<i4"), ("size", "<i4")])
 
 
 def _symbols() -> np.ndarray:
@@ -175,24 +187,127 @@ def text_measures(chunk: Chunk) -> dict[str, np.ndarray]:
     }
 
 
-def measure(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, lang, the text measures, n_bytes and bits (mean surprise of a byte; null without text)."""
+def _text_keys(chunk: Chunk) -> np.ndarray:
+    return hashes(chunk, chunk.offsets[:-1], chunk.offsets[1:]).view(np.int64)
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """doc_id, lang, the text measures, n_bytes and text_key, a hash of the text."""
     ship_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # at most 64 ** ORDER n-grams
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = surprise(sent.value)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(2)):
-                measures = text_measures(chunk)
-                size = np.diff(chunk.offsets)
-                total = np.diff(np.concatenate([[0], np.cumsum(table[grams(chunk)], dtype=np.float64)])[chunk.offsets])
-                bits = pa.array(total / np.maximum(size, 1), mask=size == 0)
-                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(chunk.first, chunk.n) for i in (0, 1)), *(pa.array(measures[x].astype(np.int64)) for x in names), pa.array(size), bits], names=["doc_id", "lang", *names, "n_bytes", "bits"])
+                measures = text_measures(chunk) | {"n_bytes": np.diff(chunk.offsets), "text_key": _text_keys(chunk)}
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(chunk.first, chunk.n) for i in (0, 1)), *(pa.array(x.astype(np.int64)) for x in measures.values())], names=["doc_id", "lang", *measures])
+
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["lang"], *(T.StructField(x, T.LongType()) for x in [*names, "n_bytes", "text_key"])])
+    return docs.select("doc_id", "lang", "text").mapInArrow(count, schema)
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Bytes that begin a word without white space: each character of scripts that write none, and what follows it."""
+    after = np.append(data[1:], 0)[: len(data)]
+    lead = data & 0xC0 != 0x80
+    wide = (data >= 0xE3) | (data == 0xE0) & (after >= 0xB8) | (data == 0xE1) & ((after <= 0x82) | (after == 0x9E) | (after == 0x9F))
+    leads = np.flatnonzero(lead)
+    cut = lead & wide
+    cut[leads[1:]] |= cut[leads[:-1]]
+    return cut
+
+
+def word_pairs(chunk: Chunk, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word with the one before it, as ``_PAIR``; its text; and the bytes of both. ``bits``: surprise of each byte.
+
+    The first word of a text makes a pair with the text's beginning.
+    """
+    found = words(chunk, _unspaced(chunk.data) if (chunk.data >= 0xE0).any() else None)
+    count = np.diff(found.of)
+    own = hashes(chunk, found.starts, found.ends, CASELESS)
+    place = np.arange(len(own)) - np.repeat(found.of[:-1], count)
+    back = lambda k: np.where(place >= k, np.roll(own, k), np.uint64(0))
+    result = np.empty(len(own), _PAIR)
+    result["pair"] = mixed(own + mixed(back(1) + np.uint64(1)))
+    result["before"] = np.where(place >= 1, back(2) >> np.uint64(32), 1)
+    starts = np.where(place >= 1, np.roll(found.starts, 1), found.starts)
+    total = np.concatenate([[0], np.cumsum(bits, dtype=np.float64)])
+    result["spelt"] = total[found.ends] - total[starts]
+    return result, np.repeat(np.arange(chunk.n), count), found.ends - starts
+
+
+def pair_bits(pairs: np.ndarray, text: np.ndarray, parts: int) -> np.ndarray:
+    """Surprise of each of ``pairs``, which are all that fell into one of ``parts`` equal parts by their hash.
+
+    A pair counts once for each word that it follows in other texts but not in its own.
+    """
+    if not len(pairs):
+        return np.zeros(0)
+    order = np.lexsort((text, pairs["before"], pairs["pair"]))
+    pair, before, owner = pairs["pair"][order], pairs["before"][order], text[order]
+    fresh = np.concatenate([[True], pair[1:] != pair[:-1]])
+    context = fresh | np.concatenate([[True], before[1:] != before[:-1]])
+    mention = context | np.concatenate([[True], owner[1:] != owner[:-1]])
+    which = np.cumsum(fresh) - 1
+    kinds, contexts = int(which[-1]) + 1, int(context.sum())
+    seen = np.bincount(which, context)[which]
+    others = np.zeros(len(pairs))
+    several = np.flatnonzero(seen > 1)  # a pair with one context has no other
+    _, at = np.unique(which[several] * (int(owner.max()) + 1) + owner[several], return_inverse=True)
+    others[several] = seen[several] - np.bincount(at, mention[several])[at]
+    with np.errstate(divide="ignore"):
+        known = np.log2(np.maximum(others - DISCOUNT, 0) / (contexts * parts))
+    result = np.empty(len(pairs))
+    result[order] = -np.logaddexp2(known, np.log2(DISCOUNT * kinds / contexts) - pairs["spelt"][order])
+    return result
+
+
+def text_bits(docs: DataFrame, model: Model, parts: int) -> DataFrame:
+    """text_key and bits, the mean surprise of a byte over all word pairs of the text, for every text with a word.
+
+    Word pairs are dealt by their hash to ``parts`` groups, so that each group has all mentions of its pairs.
+    """
+    ship_package(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # at most 64 ** ORDER n-grams
 
-    schema = T.StructType([docs.schema["doc_id"], docs.schema["lang"], *(T.StructField(x, T.LongType()) for x in [*names, "n_bytes"]), T.StructField("bits", T.DoubleType())])
-    return docs.select("doc_id", "lang", "text").mapInArrow(score, schema)
+    def dealt(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        pairs, text, size = (np.concatenate(x) for x in zip(*found))
+        part = (pairs["pair"] % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        pairs, text, size, part = pairs[order], text[order], size[order], part[order]
+        new_part = np.diff(part, prepend=-1) != 0
+        firsts = np.flatnonzero(new_part | (np.diff(text, prepend=0) != 0))
+        runs = np.empty(len(firsts), _RUN)
+        runs["text"], runs["n"] = text[firsts], np.diff(firsts, append=len(text))
+        runs["size"] = np.add.reduceat(size, firsts) if len(firsts) else 0
+        cuts = np.flatnonzero(new_part)
+        binary = lambda x, at: pa.array([x[i:j].tobytes() for i, j in zip(at, [*at[1:], len(x)])], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(part[cuts]), binary(pairs, cuts.tolist()), binary(runs, np.searchsorted(firsts, cuts).tolist())], names=["part", "pairs", "runs"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = surprise(sent.value)
+        found, held = [], 0
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                pairs, text, size = word_pairs(chunk, table[grams(chunk)])
+                found.append((pairs, _text_keys(chunk)[text], size))
+                held += len(chunk.data)
+                if held >= BLOCK:
+                    yield dealt(found)
+                    found, held = [], 0
+        if found:
+            yield dealt(found)
+
+    def score(group: pa.Table) -> pa.Table:
+        join = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
+        pairs, runs = join("pairs", _PAIR), join("runs", _RUN)
+        keys, text = np.unique(runs["text"], return_inverse=True)
+        bits = pair_bits(pairs, np.repeat(text, runs["n"]), parts)
+        total = np.add.reduceat(bits, np.cumsum(runs["n"]) - runs["n"])
+        return pa.table({"text_key": keys, "bits": np.bincount(text, total), "size": np.bincount(text, runs["size"]).astype(np.int64)})
+
+    sums = docs.select("text").mapInArrow(send, "part int, pairs binary, runs binary").groupBy("part").applyInArrow(score, "text_key long, bits double, size long")
+    return sums.groupBy("text_key").agg((F.sum("bits") / F.sum("size")).alias("bits"))
 
 
 def judge(measured: DataFrame, spread: float = SPREAD, short: float = SHORT) -> DataFrame:
@@ -219,5 +334,6 @@ def judge(measured: DataFrame, spread: float = SPREAD, short: float = SHORT) ->
 def filter_by_perplexity(docs: DataFrame) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, lang) by a model of the same documents."""
     counts = count_grams(docs).toArrow()  # at most 64 ** ORDER rows
-    model = fit(counts["gram"].to_numpy(), counts["count"].to_numpy())
-    return judge(stored(measure(docs, model), "perplexity"))
+    gram, count = counts["gram"].to_numpy(), counts["count"].to_numpy()
+    bits = text_bits(docs, fit(gram, count), 1 + int(count.sum()) // PART)
+    return judge(stored(measure(docs).join(bits, "text_key", "left").drop("text_key"), "perplexity"))

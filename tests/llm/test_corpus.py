@@ -167,6 +167,52 @@ def test_model_gives_probabilities():
     assert np.allclose(shares.reshape(-1, 64).sum(axis=1), 1, atol=1e-3)
 
 
+def test_scrambled_and_nonsense_texts_are_rejected_in_any_script(spark):
+    # Made-up languages in which few words can follow each word; the spoilt texts are made from their clean ones.
+    pick = random.Random(11)
+    rows, spoilt = [], set()
+    for lang, letters, gap in (("en", "abcdefghilmnoprstu", " "), ("ru", "абвгдежзиклмнопрст", " "), ("zh", [chr(0x4E00 + 7 * i) for i in range(300)], "")):
+        known = list(letters) if not gap else ["".join(pick.choices(letters, k=pick.randint(2, 8))) for _ in range(300)]
+        follow = {w: pick.sample(known, 6) for w in known}
+        for i in range(300):
+            text = [pick.choice(known)]
+            while len(text) < 150:
+                text.append(pick.choice(follow[text[-1]]))
+            if i < 20:
+                spoilt.add(len(rows))
+                if i < 10 or not gap:
+                    pick.shuffle(text)
+                else:
+                    text = ["".join(pick.choices(letters, k=len(w))) for w in text]
+            lines = [gap.join(text[k : k + 10]) for k in range(0, len(text), 10)]
+            rows.append((len(rows), "\n".join(lines), lang))
+    got = ngram_quality.filter_by_perplexity(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == spoilt
+
+
+def _pairs() -> tuple[np.ndarray, np.ndarray]:
+    pick = np.random.default_rng(3)
+    pairs = np.zeros(20_000, ngram_quality._PAIR)
+    pairs["pair"], pairs["before"], pairs["spelt"] = pick.integers(0, 3000, 20_000), pick.integers(0, 50, 20_000), 30
+    return pairs, pick.integers(0, 40, 20_000)
+
+
+def test_copies_of_texts_do_not_make_their_pairs_predictable():
+    pairs, text = _pairs()
+    once = ngram_quality.pair_bits(pairs, text, 1)
+    copied = text < 3
+    twice = ngram_quality.pair_bits(np.concatenate([pairs, pairs[copied]]), np.concatenate([text, text[copied] + 40]), 1)
+    assert np.allclose(twice, np.concatenate([once, once[copied]]))
+
+
+def test_pairs_are_scored_alike_in_any_number_of_parts():
+    pairs, text = _pairs()
+    whole = ngram_quality.pair_bits(pairs, text, 1)
+    for part in range(4):
+        own = pairs["pair"] % 4 == part
+        assert np.allclose(ngram_quality.pair_bits(pairs[own], text[own], 4), whole[own], atol=0.1)
+
+
 def test_piece_ids_match_the_model_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
