@@ -76,8 +76,8 @@ def mixtures(likelihood: np.ndarray, of: np.ndarray, steps: int = 12, penalty: f
     """Proportions of the languages in each text, and which of them it has.
 
     ``likelihood``: a row for each word, scaled to a largest value of 1; text i has rows of[i]:of[i + 1],
-    one at least. Languages join in order of their proportion as long as each raises the log-likelihood
-    by more than ``penalty`` times the logarithm of the number of words.
+    one at least. Languages join in order of their proportion, as many of them as make the log-likelihood
+    largest after ``penalty`` times the logarithm of the number of words is taken off for each.
     """
     n, starts = np.diff(of), of[:-1]
     share = np.full((len(n), likelihood.shape[1]), 1 / likelihood.shape[1])
@@ -89,11 +89,11 @@ def mixtures(likelihood: np.ndarray, of: np.ndarray, steps: int = 12, penalty: f
     ranked = np.take_along_axis(share, order, axis=1)
     best = np.full(len(n), -np.inf)
     size = np.ones(len(n), int)
-    for k in range(1, min(share.shape[1], 4) + 1):
-        part = np.where(np.arange(share.shape[1]) < k, ranked, 0)
-        weights = np.zeros_like(share)
-        np.put_along_axis(weights, order, part / part.sum(axis=1, keepdims=True), axis=1)
-        fit = np.log(np.maximum((np.repeat(weights, n, axis=0) * likelihood).sum(axis=1), 1e-30))
+    text, row = np.repeat(np.arange(len(n)), n), np.arange(len(likelihood))
+    mixed = np.zeros(len(likelihood))
+    for k in range(1, share.shape[1] + 1):
+        mixed += ranked[text, k - 1] * likelihood[row, order[text, k - 1]]
+        fit = np.log(np.maximum(mixed / ranked[:, :k].sum(axis=1)[text], 1e-30))
         score = np.add.reduceat(fit, starts) - penalty * (k - 1) * np.log(n + 1)
         size[score > best + 1e-9] = k
         best = np.maximum(best, score)

@@ -255,6 +255,18 @@ def test_languages_are_told_apart_and_mixtures_found(spark):
     assert got[102].lang_pred == "xa" and sorted(got[102].languages) == ["xa", "yb"] and 0.55 < got[102].score < 0.8
 
 
+def test_a_text_can_have_every_language(spark):
+    pick = random.Random(12)
+    # Six made-up languages with their own letters, and a text with as many words of each.
+    letters = {"a1": "abcd", "b2": "efgh", "c3": "ijkl", "d4": "mnop", "e5": "qrst", "f6": "uvwx"}
+    text = lambda own, n: " ".join("".join(pick.choices(letters[own], k=5)) for _ in range(n))
+    rows = [(i, text(lang, 30), lang) for i, lang in enumerate(sorted(letters) * 10)]
+    rows.append((100, " ".join(text(lang, 20) for lang in letters), None))
+    got = {r.doc_id: r for r in language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert sorted(got[100].languages) == sorted(letters) and abs(got[100].score - 1 / 6) < 0.02
+    assert all(got[i].languages == [lang] for i, _, lang in rows[:60])
+
+
 def test_all_close_fingerprints_are_found(spark, docs, texts):
     pick = random.Random(6)
     found = [pick.getrandbits(64) for _ in range(60)]
