@@ -3,9 +3,10 @@
 The model's protobuf is read here: pieces with scores and kinds, the model type
 and the normaliser's settings.  From these a ``tokenizers`` tokenizer is rebuilt
 that gives the same ids: white space becomes the marker U+2581, characters
-outside the vocabulary fall back to bytes.  Every distinct stretch of text is
-also encoded by the ``sentencepiece`` library, which settles parity for the
-whole corpus.
+outside the vocabulary fall back to bytes.  Models that keep texts as they are
+encode each distinct stretch of text once; others, such as those with a
+normaliser, encode whole texts.  Either is also encoded by the ``sentencepiece``
+library, which settles parity for the whole corpus.
 
 Null and empty texts have no ids. An empty table gives an empty result.
 Repeated rows are encoded alike. Columns other than the id and the text are
@@ -17,7 +18,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,16 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 _DIFFERS = 1 << 30
 #: Appended to a model file, it turns off the space before a text: later fields of a message win.
 _NO_PREFIX = b"\x1a\x02\x18\x00"
-_codecs: dict[int, tuple] = {}
+_codecs: dict[int, Callable[[Chunk], Encoded]] = {}
+
+
+class Encoded(NamedTuple):
+    """Ids of texts, ``of[i]:of[i + 1]`` those of text i; whether both libraries agree; whether the ids decode to the text."""
+
+    ids: np.ndarray
+    of: np.ndarray
+    parity: np.ndarray
+    round_trip: np.ndarray
 
 
 class PieceModel(NamedTuple):
@@ -129,29 +139,6 @@ def _cuts(model: PieceModel) -> np.ndarray:
     return table
 
 
-def _codec(data: bytes, threads: int):
-    """This worker's encoder, cut table and piece bytes."""
-    key = zlib.crc32(data)
-    if key not in _codecs:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
-        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        from sentencepiece import SentencePieceProcessor
-
-        model = parse_model(data)
-        if model.trim_spaces or model.charsmap or any(MARK in p[1:].lstrip(MARK) for p, _, kind in model.pieces if kind == NORMAL):
-            raise ValueError("texts can only be cut at spaces for models that keep them as they are")
-        tokenizer, other = rebuild(model, prefix=False), SentencePieceProcessor(model_proto=data + _NO_PREFIX)
-
-        def encode(texts: list[str]) -> list[list[int]]:
-            own = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
-            return [a if a == b else [i | _DIFFERS for i in a] for a, b in zip(own, other.encode(texts, num_threads=threads))]
-
-        content = piece_bytes(model)
-        size = np.array([len(x) for x in content])
-        _codecs[key] = SegmentEncoder(encode), _cuts(model), np.frombuffer(b"".join(content), np.uint8), np.cumsum(size) - size, size, model.add_prefix
-    return _codecs[key]
-
-
 def _stretches(chunk: Chunk, cuts: np.ndarray, prefix: bool) -> tuple[Chunk, Words]:
     """The texts with the space that goes before each, and their stretches: some spaces and what follows up to the next ones."""
     filled = np.diff(chunk.offsets) > 0
@@ -168,8 +155,71 @@ def _stretches(chunk: Chunk, cuts: np.ndarray, prefix: bool) -> tuple[Chunk, Wor
     return chunk, Words(starts, np.append(starts[1:], n)[: len(starts)], np.searchsorted(starts, chunk.offsets))
 
 
-def encode_documents(docs: DataFrame, model_path: str, threads: int = 1) -> DataFrame:
-    """Encode and decode every text of ``docs`` (doc_id, text).
+def _by_stretches(data: bytes, model: PieceModel, threads: int) -> Callable[[Chunk], Encoded]:
+    """Encodes texts by their distinct stretches."""
+    from sentencepiece import SentencePieceProcessor
+
+    tokenizer, other = rebuild(model, prefix=False), SentencePieceProcessor(model_proto=data + _NO_PREFIX)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        own = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [a if a == b else [i | _DIFFERS for i in a] for a, b in zip(own, other.encode(texts, num_threads=threads))]
+
+    pieces = piece_bytes(model)
+    size = np.array([len(x) for x in pieces])
+    encoder, cuts, content, at = SegmentEncoder(encode), _cuts(model), np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(size) - size
+
+    def encoded(plain: Chunk) -> Encoded:
+        chunk, stretches = _stretches(plain, cuts, model.add_prefix)
+        ids, of = encoder(chunk, stretches)
+        differs = np.concatenate([[0], np.cumsum(ids >= _DIFFERS)])
+        ids &= _DIFFERS - 1
+        length = size[ids]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        decoded = content[np.arange(ends[-1]) + np.repeat(at[ids] - ends[:-1], length)]
+        parts = ends[of]
+        if len(decoded) == len(chunk.data) and (parts == chunk.offsets).all():
+            wrong = np.concatenate([[0], np.cumsum(decoded != chunk.data)])[chunk.offsets]
+            same = np.diff(wrong) == 0
+        else:
+            same = np.array([np.array_equal(decoded[a:b], chunk.data[c:d]) for a, b, c, d in zip(parts[:-1], parts[1:], chunk.offsets[:-1], chunk.offsets[1:])])
+        return Encoded(ids, of, np.diff(differs[of]) == 0, same)
+
+    return encoded
+
+
+def _by_texts(data: bytes, model: PieceModel, threads: int) -> Callable[[Chunk], Encoded]:
+    """Encodes whole texts, as a model needs that changes them or has pieces across spaces."""
+    from sentencepiece import SentencePieceProcessor
+
+    tokenizer, other = rebuild(model), SentencePieceProcessor(model_proto=data)
+
+    def encoded(chunk: Chunk) -> Encoded:
+        content = chunk.data.tobytes()
+        texts = [content[a:b].decode("utf-8", "replace") for a, b in zip(chunk.offsets[:-1].tolist(), chunk.offsets[1:].tolist())]
+        ids = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        parity = np.array([a == b for a, b in zip(ids, other.encode(texts, num_threads=threads))])
+        same = np.array([a == b for a, b in zip(texts, tokenizer.decode_batch(ids, skip_special_tokens=False))])
+        of = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
+        return Encoded(np.fromiter((i for own in ids for i in own), np.int32, int(of[-1])), of, parity, same)
+
+    return encoded
+
+
+def _codec(data: bytes, threads: int) -> Callable[[Chunk], Encoded]:
+    """This worker's encoder for the model."""
+    key = zlib.crc32(data)
+    if key not in _codecs:
+        os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+        model = parse_model(data)
+        whole = model.trim_spaces or model.charsmap or any(MARK in p[1:].lstrip(MARK) for p, _, kind in model.pieces if kind == NORMAL)
+        _codecs[key] = (_by_texts if whole else _by_stretches)(data, model, threads)
+    return _codecs[key]
+
+
+def encode_documents(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
+    """Encode and decode every text of ``docs`` (doc_id, text), each task with so many threads.
 
     Columns: doc_id; n_ids; ids_crc32 of the little-endian 32-bit ids; ids, themselves; parity, whether both
     libraries agree; round_trip, whether the ids decode to the text.
@@ -179,25 +229,13 @@ def encode_documents(docs: DataFrame, model_path: str, threads: int = 1) -> Data
         model = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, cuts, content, at, size, prefix = _codec(model, threads)
+        codec = _codec(model, threads)
         for batch in batches:
-            for plain in chunks(batch.column(1)):
-                chunk, stretches = _stretches(plain, cuts, prefix)
-                ids, of = encoder(chunk, stretches)
-                differs = np.concatenate([[0], np.cumsum(ids >= _DIFFERS)])
-                ids &= _DIFFERS - 1
-                length = size[ids]
-                ends = np.concatenate([[0], np.cumsum(length)])
-                decoded = content[np.arange(ends[-1]) + np.repeat(at[ids] - ends[:-1], length)]
-                parts = ends[of]
-                if len(decoded) == len(chunk.data) and (parts == chunk.offsets).all():
-                    wrong = np.concatenate([[0], np.cumsum(decoded != chunk.data)])[chunk.offsets]
-                    same = np.diff(wrong) == 0
-                else:
-                    same = np.array([np.array_equal(decoded[a:b], chunk.data[c:d]) for a, b, c, d in zip(parts[:-1], parts[1:], chunk.offsets[:-1], chunk.offsets[1:])])
+            for chunk in chunks(batch.column(1)):
+                ids, of, parity, same = codec(chunk)
                 crc = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(of[:-1], of[1:])]
                 lists = pa.ListArray.from_arrays(pa.array(of.astype(np.int32)), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, chunk.n), pa.array(np.diff(of)), pa.array(crc, pa.int64()), lists, pa.array(np.diff(differs[of]) == 0), pa.array(same)], names=["doc_id", "n_ids", "ids_crc32", "ids", "parity", "round_trip"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, chunk.n), pa.array(np.diff(of)), pa.array(crc, pa.int64()), lists, pa.array(parity), pa.array(same)], names=["doc_id", "n_ids", "ids_crc32", "ids", "parity", "round_trip"])
 
     fields = {"n_ids": T.LongType(), "ids_crc32": T.LongType(), "ids": T.ArrayType(T.IntegerType()), "parity": T.BooleanType(), "round_trip": T.BooleanType()}
     return docs.select("doc_id", "text").mapInArrow(encode, T.StructType([docs.schema["doc_id"], *(T.StructField(k, v) for k, v in fields.items())]))

@@ -227,6 +227,18 @@ def test_piece_ids_match_the_model_library(docs, texts):
         assert rebuilt.decode(r.ids) == text
 
 
+def test_models_with_a_normaliser_encode_whole_texts(docs, texts, scratch):
+    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
+    path = f"{scratch}/small"
+    SentencePieceTrainer.train(sentence_iterator=iter(x for t in texts.values() for x in (t or "").split("\n")), model_prefix=path, vocab_size=200, model_type="unigram", minloglevel=2)
+    other = SentencePieceProcessor(model_file=f"{path}.model")
+    for r in piece_codec.encode_documents(docs, f"{path}.model").collect():
+        text = texts[r.doc_id] or ""
+        assert r.ids == other.encode(text) and r.parity, r.doc_id
+        assert r.round_trip == (other.decode(r.ids) == text), r.doc_id
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, t in texts.items():
