@@ -1,7 +1,7 @@
 """Allow or block URLs by host and path rules, and the rest by how they are spelt.
 
 URLs that a rule decides teach two character models, one of allowed and one of
-blocked URLs.  A model is a smoothed Markov chain of variable order: contexts
+blocked URLs, which read all that follows ``://``.  A model is a smoothed Markov chain of variable order: contexts
 of up to ``ORDER`` characters, each order mixed with the next lower one by how
 many different characters have followed the context.  The score of a URL is the
 difference of its two log-likelihoods by its length; the limit is calibrated on
@@ -34,10 +34,15 @@ class Rule(NamedTuple):
     path: str
 
 
+def after_scheme(url: Column) -> Column:
+    """What follows the first ``://``; empty without one."""
+    scheme = F.when(F.instr(url, "://") > 0, F.substring_index(url, "://", 1)).otherwise(None)
+    return F.coalesce(F.substring(url, F.length(scheme) + 4, F.length(url)), F.lit(""))
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host with A-Z lower-cased, and path without query and fragment; both empty without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.substring_index(url, "://", 1)).otherwise(None)
-    rest = F.coalesce(F.substring(url, F.length(rest) + 4, F.length(url)), F.lit(""))
+    rest = after_scheme(url)
     host = F.regexp_extract(rest, "^[^/?#]*", 0)
     return F.translate(host, _UPPER, _LOWER), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
@@ -84,8 +89,8 @@ def log_ratios(urls: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url): page_id, host, path, rule, verdict, score, limit."""
     host, path = host_and_path(F.col("url"))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
-    spelt = F.concat(F.lit("\n" * ORDER), F.translate(F.concat("host", "path"), _UPPER + "123456789", _LOWER + "0" * 9), F.lit("\n"))
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), after_scheme(F.col("url")).alias("rest")).withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
+    spelt = F.concat(F.lit("\n" * ORDER), F.translate("rest", _UPPER + "123456789", _LOWER + "0" * 9), F.lit("\n"))
     parsed = stored(parsed.select("page_id", "host", "path", "found.rule", "found.verdict", spelt.alias("spelt")), "urls")
 
     # Equal spellings are scored once.

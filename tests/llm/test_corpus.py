@@ -317,6 +317,18 @@ def test_url_spelling_decides_without_a_rule(spark):
     assert right >= 36
 
 
+def test_url_parameters_decide_without_a_rule(spark):
+    # Made-up URLs that differ only after the question mark.
+    pick = random.Random(10)
+    name = lambda letters: "".join(pick.choices(letters, k=12))
+    urls = [f"http://a.good/?{name('abcde')}" for _ in range(200)] + [f"http://a.bad/?{name('vwxyz')}" for _ in range(200)]
+    urls += [f"http://a.org/?{name('abcde')}" for _ in range(20)] + [f"http://a.org/?{name('vwxyz')}" for _ in range(20)]
+    rules = [url_filter.Rule("allow", "good", "/"), url_filter.Rule("block", "bad", "/")]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    right = sum(got[i] == ("allow" if i < 420 else "block") for i in range(400, 440))
+    assert right >= 36
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Addresses, numbers and keys are made up for the test.
     rows = [
