@@ -61,33 +61,39 @@ def hilbert_index(axes: list[Column], bits: int) -> Column:
     return _once(_once(_once(turned, running_xor), corrected), interleaved)
 
 
-def _order_number(df: DataFrame, name: str) -> Column:
-    """A number that orders the column's values: text by the seven bytes after what all values share."""
-    if df.schema[name].dataType.typeName() != "string":
-        return F.col(name).cast("double")
-    low, high = df.agg(F.min(name), F.max(name)).first()
-    shared = 0
-    for a, b in zip((low or "").encode(), (high or "").encode()):
-        if a != b:
-            break
-        shared += 1
-    digits = F.rpad(F.hex(F.substring(F.encode(name, "utf-8"), shared + 1, 7)), 14, "0")
-    return F.conv(digits, 16, 10).cast("double")
+def _text_cuts(df: DataFrame, name: str, parts: int) -> list[str]:
+    """The values of a text column that end each of ``parts`` equal shares of its rows but the last, in order.
+
+    Distinct values are ranked by their row counts within the ranges of a distributed sort.
+    """
+    values = df.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    values = stored(values.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "shard-values")
+    # One row for each range.
+    sizes = values.groupBy("part").agg(F.sum("n").alias("size"))
+    before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    firsts = sizes.select("part", before.alias("first"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = values.withColumn("upto", running).join(F.broadcast(firsts), "part").withColumn("upto", F.col("first") + F.col("upto"))
+    ends = ranked.filter(F.expr(f"upto * {parts} div total > (upto - n) * {parts} div total AND (upto - n) * {parts} div total < {parts - 1}"))
+    return sorted((r.value for r in ends.select("value").collect()), key=str.encode)
 
 
 def quantised(df: DataFrame, names: list[str], bits: int) -> list[Column]:
     """Each column as an integer of ``bits`` bits, cut at its quantiles."""
-    numbers = {name: _order_number(df, name) for name in names}
+    texts = {name for name in names if df.schema[name].dataType.typeName() == "string"}
     shares = F.array(*(F.lit(i / 2**bits) for i in range(1, 2**bits)))
-    edges = df.agg(*(F.percentile_approx(x, shares, 10_000).alias(name) for name, x in numbers.items())).first()
+    numbers = [F.percentile_approx(F.col(name).cast("double"), shares, 10_000).alias(name) for name in names if name not in texts]
+    edges = df.agg(*numbers).first().asDict() if numbers else {}
+    edges |= {name: _text_cuts(df, name, 2**bits) for name in texts}
 
-    def place(number: Column, cuts: list[float] | None) -> Column:
-        if not cuts:
+    def place(name: str) -> Column:
+        if not edges[name]:
             return F.lit(0)
-        below = F.filter(F.array(*(F.lit(float(c)) for c in sorted(set(cuts)))), lambda c: c < number)
+        value = F.col(name) if name in texts else F.col(name).cast("double")
+        below = F.filter(F.array(*(F.lit(c) for c in sorted(set(edges[name])))), lambda c: c < value)
         return F.coalesce(F.size(below), F.lit(0))
 
-    return [place(x, edges[name]) for name, x in numbers.items()]
+    return [place(name) for name in names]
 
 
 def shard(docs: DataFrame, dimensions: list[str], shards: int = 40, bits: int = 5) -> DataFrame:

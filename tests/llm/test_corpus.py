@@ -103,6 +103,13 @@ def test_dimensions_are_cut_at_their_quantiles(spark):
     assert {r.b for r in rows[60:]} == {0}
 
 
+def test_one_odd_value_does_not_join_the_others_in_a_cell(spark):
+    name = F.when(F.col("id") == 0, "arxiv").otherwise(F.format_string("https://site-%02d.example", F.col("id") % 32))
+    table = spark.range(640).select(name.alias("s"))
+    cells = table.select(sharding.quantised(table, ["s"], 3)[0].alias("cell")).groupBy("cell").count().collect()
+    assert sorted(r.cell for r in cells) == list(range(8)) and all(60 <= r["count"] <= 100 for r in cells)
+
+
 def test_shards_differ_by_one_row_and_are_written_whole(spark, docs, texts, scratch):
     placed = sharding.shard(docs, ["lang", "source", "size"], shards=7)
     rows = placed.toPandas()
