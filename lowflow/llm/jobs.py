@@ -18,6 +18,7 @@ from lowflow.llm.packing import pack_documents
 from lowflow.llm.personal_data import find_personal_data
 from lowflow.llm.piece_codec import encode_documents
 from lowflow.llm.sharding import shard
+from lowflow.llm.token_counts import count_tokens
 from lowflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 URL_RULES = [
@@ -82,3 +83,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds personal data."""
     return find_personal_data(_documents(spark, root))
+
+
+def tokens_per_document(spark: SparkSession, root: str) -> DataFrame:
+    """How many SentencePiece tokens every document has, and which are longer than a training sequence."""
+    return count_tokens(_documents(spark, root), tokenizer_file("piece_bpe_32k.model"))
