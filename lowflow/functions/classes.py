@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lowflow.functions.text import wrap_words
+from lowflow.functions.text import tidy_label, wrap_words
 
 # The flow classes an observer can report, as the survey service spells them.
 VISIBLE = "Ecoulement visible"
@@ -71,6 +71,11 @@ def lookup_colour(cls: Column | str, palette: Mapping[str, str], width: int = 12
     return F.coalesce(F.try_element_at(mapping, cls), wrap_words(cls, width))
 
 
+def map_colour(cls: Column | str) -> Column:
+    """Colour of a three-class value on the map, where stray blanks at the ends or between words do not count."""
+    return lookup_colour(tidy_label(cls), PALETTE_3)
+
+
 def level_rank(value: Column | str, levels: Sequence[str]) -> Column:
     """1-based position of ``value`` in ``levels``; null when absent."""
     value = F.col(value) if isinstance(value, str) else value

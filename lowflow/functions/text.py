@@ -49,6 +49,12 @@ def squash_blanks(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
+def tidy_label(text: Column | str) -> Column:
+    """Without white space (no-break blanks too) at the ends, and with inner runs of blanks made one."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), " {2,}", " ")
+
+
 # The Unicode helpers below are the only Python this package runs on
 # executors.  Pickling this module by value ships them with each task, so
 # executors need not have the package installed.

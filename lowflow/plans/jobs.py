@@ -17,6 +17,7 @@ from lowflow.plans import quality as Q
 from lowflow.plans import report as R
 from lowflow.plans import summaries as S
 from lowflow.plans import timelines as T
+from lowflow.plans import zones as Z
 from lowflow.sources import scans
 from lowflow.sources.tables import SurveyTables, read_table
 
@@ -254,19 +255,6 @@ def station_name_variants(spark: SparkSession, root: str) -> DataFrame:
 # Jobs that store results write to a fresh folder under the session's shared
 # folder and return what they stored, read back.
 
-ASSEMBLE_TEXT_COLUMNS = [
-    "obs_seq",
-    "code_station",
-    "code_campagne",
-    "code_departement",
-    "date_observation",
-    "libelle_ecoulement",
-    "date_campagne",
-    "libelle_type_campagne",
-    "libelle_station",
-    "Annee",
-]
-
 
 def snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the wide table as a CSV snapshot stamped with the run minute; read it back as text."""
@@ -277,7 +265,7 @@ def snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
 
     wide = assemble(spark, root)
     path = sinks.write_csv_snapshot(wide, new_run_folder(spark, "snapshots"), dt.datetime.now(dt.timezone.utc))
-    return sinks.read_csv_snapshot(spark, path, wide.columns).select(*ASSEMBLE_TEXT_COLUMNS)
+    return sinks.read_csv_snapshot(spark, path, wide.columns)
 
 
 def bundle_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -366,3 +354,56 @@ def one_station_history(spark: SparkSession, root: str, code_station: str | None
     """The history of ``code_station`` (default: the smallest code that has one)."""
     h = _history(spark, root)
     return T.one_station_history(h, h.agg({"code_station": "min"}).first()[0] if code_station is None else code_station)
+
+
+def alert_zone_status(spark: SparkSession, root: str) -> DataFrame:
+    return Z.alert_zone_status(read_table(spark, root, "alert_zones"), _current_history(spark, root))
+
+
+def report_map_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Write every layer of the two maps as GeoJSON; return the features with their vertices.
+
+    What both maps need of the history, a row a station, is stored first.
+    """
+    from lowflow.plans import layers
+    from lowflow.session import new_run_folder
+    from lowflow.sources import sinks
+
+    folder = new_run_folder(spark, "maps")
+    h = _history(spark, root)
+    latest = sinks.write_table(L.latest_routine_with_frequency(h), f"{folder}/latest_routine")
+    complementary = sinks.write_table(L.latest_complementary(h), f"{folder}/latest_complementary")
+    status = L.with_status_label(L.map_points(latest, keep=["Couleur", "date_campagne"]))
+    departments = R.departments_with_stations(read_table(spark, root, "departments"), latest)
+    features = layers.map_features(departments, alert_zones_selected(spark, root), status, L.complementary_coverage(status, complementary))
+    features = sinks.write_table(features, f"{folder}/features")
+    sinks.write_geojson(features, f"{folder}/geojson")
+    return layers.with_points(features)
+
+
+def merge_landed_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the landed pages into the stored observations; store the result, and what could not be read with the reason."""
+    from lowflow.plans import merging
+    from lowflow.session import new_run_folder
+
+    pages = read_table(spark, root, "landed_pages")
+    return merging.store_merged(Q.current_observations(_observations(spark, root)), pages, new_run_folder(spark, "merged"))
+
+
+def publish_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the observations table into a fresh state folder and publish the current rows and all products."""
+    from lowflow.session import new_run_folder
+    from lowflow.streaming import arrival, publishing
+
+    landing, files = arrival.landing_of(spark, root)
+    return publishing.publish_on_arrival(spark, landing, new_run_folder(spark, "published"), root, file_glob=files)
+
+
+def dry_visit_forecast(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """How likely each routine summer visit of ``year`` (default: the latest) is to find its stream dry."""
+    from lowflow.plans import forecast
+    from lowflow.session import new_run_folder
+    from lowflow.sources import sinks
+
+    known = forecast.visit_features(_current_history(spark, root), year)
+    return forecast.forecast(sinks.write_table(known, f"{new_run_folder(spark, 'forecasts')}/features"), year)

@@ -37,7 +37,7 @@ def latest_per_name(rows: DataFrame) -> DataFrame:
 def latest_routine(history: DataFrame) -> DataFrame:
     """Latest routine state of each station name, with its map colour."""
     latest = latest_per_name(routine(history))
-    return latest.withColumn("Couleur", classes.lookup_colour("lib_ecoul3mod", classes.PALETTE_3))
+    return latest.withColumn("Couleur", classes.map_colour("lib_ecoul3mod"))
 
 
 def latest_routine_with_frequency(history: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def latest_routine_with_frequency(history: DataFrame) -> DataFrame:
     )
     latest = first_per_group(stations, ["libelle_station"], _latest_first())
     return (
-        latest.withColumn("Couleur", classes.lookup_colour("lib_ecoul3mod", classes.PALETTE_3))
+        latest.withColumn("Couleur", classes.map_colour("lib_ecoul3mod"))
         .withColumn("pourcentage_assecs", percent("n_assecs", "n_donnees"))
         .withColumn("taille_point", F.sqrt("pourcentage_assecs"))
     )
@@ -82,7 +82,7 @@ def latest_complementary(history: DataFrame) -> DataFrame:
     table-wide latest month, with position in degrees and a point label.
     """
     latest = keep_max(latest_per_name(complementary(history)), "Mois_campagne")
-    return with_lon_lat(latest.withColumn("Couleur", classes.lookup_colour("lib_ecoul3mod", classes.PALETTE_3))).withColumn(
+    return with_lon_lat(latest.withColumn("Couleur", classes.map_colour("lib_ecoul3mod"))).withColumn(
         "label_point",
         label(F.col("libelle_station"), "; ", F.col("lib_ecoul3mod"), " (dern. obs.: ", iso_date("date_campagne"), ")"),
     )

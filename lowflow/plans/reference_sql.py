@@ -27,6 +27,11 @@ def _colour(x: str, palette) -> str:
     return f"COALESCE(CASE {x} {cases} END, {_wrap(x)})"
 
 
+def _map_colour(x: str) -> str:
+    """Blanks of any kind at the ends, and repeated blanks, do not count."""
+    return _colour(rf"regexp_replace(regexp_replace({x}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), ' {{2,}}', ' ', 'g')", classes.PALETTE_3)
+
+
 def _rank(x: str, levels) -> str:
     cases = " ".join(f"WHEN '{v}' THEN {i}" for i, v in enumerate(levels, 1))
     return f"CAST(CASE {x} {cases} END AS INTEGER)"
@@ -113,7 +118,7 @@ SELECT * FROM (
 
 
 ROUTINE_ONLY = "libelle_type_campagne = 'usuelle'"
-LR = ("lr", f"SELECT {HIST_COLS}, Mois_campagne, {_colour('lib_ecoul3mod', classes.PALETTE_3)} AS Couleur FROM ({_latest(ROUTINE_ONLY)})")
+LR = ("lr", f"SELECT {HIST_COLS}, Mois_campagne, {_map_colour('lib_ecoul3mod')} AS Couleur FROM ({_latest(ROUTINE_ONLY)})")
 LC0 = ("lc0", _latest("libelle_type_campagne IS NOT NULL AND libelle_type_campagne <> 'usuelle'"))
 X, Y = "coordonnee_x_station", "coordonnee_y_station"
 LC = (
@@ -121,7 +126,7 @@ LC = (
     f"""
 SELECT code_station, libelle_station, date_campagne, Annee, Mois, lib_ecoul3mod, lib_ecoul4mod,
        libelle_type_campagne, code_departement, obs_seq, Mois_campagne,
-       {_colour('lib_ecoul3mod', classes.PALETTE_3)} AS Couleur, {_lon(X, Y)} AS lon, {_lat(X, Y)} AS lat,
+       {_map_colour('lib_ecoul3mod')} AS Couleur, {_lon(X, Y)} AS lon, {_lat(X, Y)} AS lat,
        {_na('libelle_station')} || '; ' || lib_ecoul3mod || ' (dern. obs.: ' || {_na(_iso('date_campagne'))} || ')' AS label_point
 FROM lc0 WHERE Mois_campagne = (SELECT max(Mois_campagne) FROM lc0)""",
 )
@@ -154,11 +159,11 @@ FROM sp LEFT JOIN lr ON sp.code_station = lr.code_station""",
 )
 
 
-def _timeline(modalite: str, palette) -> str:
+def _timeline(modalite: str, colour: str) -> str:
     label_sta = f"{_na('libelle_station')} || ' (' || code_station || ')'"
     return f"""
 SELECT code_station, obs_seq, date_campagne, Annee, CAST(month(date_campagne) AS INTEGER) AS mois_num,
-       libelle_type_campagne, {modalite} AS modalite, {_colour(modalite, palette)} AS Couleur,
+       libelle_type_campagne, {modalite} AS modalite, {colour} AS Couleur,
        {_na('libelle_type_campagne')} || chr(10) || {modalite} || chr(10) || {_na(_iso('date_campagne'))} AS label_p,
        {label_sta} AS label_sta,
        'ONDE_dpt' || {_na('code_departement')} || '_' || {label_sta} AS label_png
@@ -239,13 +244,6 @@ def _q(ctes, body):
     return _with(list(ctes), body)
 
 
-ASSEMBLE_TEXT = f"""
-SELECT CAST(obs_seq AS VARCHAR) AS obs_seq, code_station, code_campagne, code_departement,
-       {_iso('date_observation')} AS date_observation, libelle_ecoulement, {_iso('date_campagne')} AS date_campagne,
-       libelle_type_campagne, libelle_station, CAST(Annee AS VARCHAR) AS Annee
-FROM ({ASSEMBLE})"""
-
-
 def reference_queries() -> dict[str, str]:
     """DuckDB SQL per product name."""
     base = [H, RS, LR, LC0, LC, DF, SP, SS]
@@ -257,8 +255,8 @@ def reference_queries() -> dict[str, str]:
         "dry_frequency": _q([H, RS, DF], "SELECT * FROM df"),
         "station_points": _q([H, RS, LR, DF, SP], "SELECT * FROM sp"),
         "station_status": _q([H, RS, LR, DF, SP, SS], "SELECT * FROM ss"),
-        "station_timeline_3": _q([H, RS, LR, DF, SP], _timeline("lib_ecoul3mod", classes.PALETTE_3)),
-        "station_timeline_4": _q([H, RS, LR, DF, SP], _timeline("lib_ecoul4mod", classes.PALETTE_4)),
+        "station_timeline_3": _q([H, RS, LR, DF, SP], _timeline("lib_ecoul3mod", _map_colour("lib_ecoul3mod"))),
+        "station_timeline_4": _q([H, RS, LR, DF, SP], _timeline("lib_ecoul4mod", _colour("lib_ecoul4mod", classes.PALETTE_4))),
         "class_shares_3": _q([H, RS, CS3], "SELECT * FROM cs3"),
         "class_shares_4": _q([H, RS, CS4], "SELECT * FROM cs4"),
         "monthly_dry_grid": _q([H, RS, GRID], "SELECT * FROM grid"),
@@ -439,7 +437,6 @@ GROUP BY k HAVING count(DISTINCT libelle_station) >= 2""",
         "landings_per_day": f"""
 SELECT {UTC_DAY} AS landing_day, code_departement, count(*) AS n_rows, count(DISTINCT code_station) AS n_stations
 FROM observations GROUP BY ALL""",
-        "snapshot_csv": ASSEMBLE_TEXT,
         "station_dry_streak_current": _current(_q(
             [H, RS],
             """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -127,6 +127,7 @@ def store_run(
     snapshots: str | None = None,
     run_time: dt.datetime | None = None,
     concurrent_jobs: int = 4,
+    written_before: Mapping[str, Mapping] | None = None,
 ) -> dict[str, DataFrame]:
     """Store every product as ``folder/<product>``, then the manifest; return them read back.
 
@@ -136,7 +137,9 @@ def store_run(
     ``snapshots`` when given, stamped with ``run_time``), run as up to
     ``concurrent_jobs`` Spark jobs at once, so small products fill the
     cluster side by side instead of queueing.  If any write fails, the
-    manifest is not written and the run never counts as finished.
+    manifest is not written and the run never counts as finished.  Tables
+    of the same folder ``written_before``, by name with what was observed of
+    them, are listed as well.
     """
     spark = observations.sparkSession
     stored: dict[str, DataFrame] = {}
@@ -156,7 +159,7 @@ def store_run(
         build_products(observations, campaigns, stations, zones, keep)
         for job in side_jobs:
             job.result()
-    sinks.write_manifest(spark, folder, run_id, {name: written[name] for name in PRODUCTS})
+    sinks.write_manifest(spark, folder, run_id, dict(written_before or {}) | {name: written[name] for name in PRODUCTS})
     return {name: stored[name] for name in PRODUCTS}
 
 

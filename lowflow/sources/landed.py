@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lowflow import schemas
+
 STATION_ENDPOINT = "stations"
 OBSERVATION_ENDPOINT = "observations"
 
@@ -81,6 +83,7 @@ def _records(pages: DataFrame) -> DataFrame:
         "endpoint",
         "dept",
         "page_no",
+        "landed_at",
         F.col("doc").isNull().alias("cut_off"),
         F.posexplode_outer(F.try_variant_get("doc", "$.data", "array<variant>")).alias("pos", "rec"),
     ).where(F.col("cut_off") | F.col("pos").isNotNull())
@@ -103,6 +106,7 @@ def _records(pages: DataFrame) -> DataFrame:
         "endpoint",
         "dept",
         "page_no",
+        "landed_at",
         (F.col("pos") + 1).cast("int").alias("rec_no"),
         _text(rec, "code_station").alias("code_station"),
         _text(rec, "code_departement").alias("code_departement"),
@@ -135,3 +139,14 @@ def quarantine_landed_pages(pages: DataFrame) -> DataFrame:
     """
     faults = _records(pages).where(F.col("fault").isNotNull())
     return _without_repeats(faults.select("page_id", "endpoint", "dept", "page_no", "rec_no", F.col("fault").alias("reason")), pages)
+
+
+def landed_visits(pages: DataFrame) -> DataFrame:
+    """The newest valid observation record of every visit: its keys, date, class and the page's ``landed_at``.
+
+    A page that landed again counts at each landing. Among records that landed together the highest
+    ``page_id`` wins, then the last on the page.
+    """
+    records = _records(pages).where(F.col("fault").isNull() & (F.col("endpoint") == OBSERVATION_ENDPOINT))
+    newest = F.max_by(F.struct("date_observation", "libelle_ecoulement", "landed_at"), F.struct("landed_at", "page_id", "rec_no"))
+    return records.groupBy(*schemas.VISIT_KEYS).agg(newest.alias("newest")).select(*schemas.VISIT_KEYS, "newest.*")
