@@ -32,12 +32,15 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
-def keep_max(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` equals the table-wide maximum (nulls ignored).
+def keep_max(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rows whose ``column`` equals the maximum of the table, or of their group (nulls ignored).
 
-    The maximum is a scalar subquery evaluated once, not a window over the
-    whole table.
+    The table-wide maximum is a scalar subquery evaluated once, not a window
+    over the whole table.
     """
+    if by:
+        top = F.max(column).over(Window.partitionBy(*by))
+        return df.withColumn("__top", top).where(F.col(column) == F.col("__top")).drop("__top")
     top = df.agg(F.max(column)).scalar()
     return df.where(F.col(column) == top)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +40,14 @@ def assemble(observations: DataFrame, campaigns: DataFrame, stations: DataFrame)
     return wide.withColumn("Annee", dates.year("date_campagne"))
 
 
-def classify(wide: DataFrame) -> DataFrame:
+def classify(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Active stations' rows of the wide table with both flow recodings.
 
     Only ``etat_station == 'Active'`` (exact text) is kept, so observations of
     inactive or unknown stations drop out; rows without a campaign stay with
     null date and type.  Spark turns the station left join into an inner join
-    and pushes the status test into the station scan.
+    and pushes the status test into the station scan.  ``by`` names further
+    columns to keep.
     """
     active = wide.where(F.col("etat_station") == "Active")
     return active.select(
@@ -60,6 +63,7 @@ def classify(wide: DataFrame) -> DataFrame:
         "coordonnee_y_station",
         "code_departement",
         "obs_seq",
+        *by,
     )
 
 

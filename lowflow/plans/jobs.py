@@ -407,3 +407,11 @@ def dry_visit_forecast(spark: SparkSession, root: str, year: int | None = None)
 
     known = forecast.visit_features(_current_history(spark, root), year)
     return forecast.forecast(sinks.write_table(known, f"{new_run_folder(spark, 'forecasts')}/features"), year)
+
+
+def regional_bulletins(spark: SparkSession, root: str) -> DataFrame:
+    """Store every region's own products in one run; return each region's headline figures."""
+    from lowflow.plans import regions
+    from lowflow.session import new_run_folder
+
+    return regions.regional_bulletins(spark, root, new_run_folder(spark, "regions"))

@@ -24,19 +24,19 @@ def _latest_first() -> list[F.Column]:
     return [-F.unix_date("Mois_campagne"), F.col("code_station"), F.col("code_departement"), F.col("obs_seq")]
 
 
-def latest_per_name(rows: DataFrame) -> DataFrame:
+def latest_per_name(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per station name: the latest campaign month wins.
 
     Names compare exactly and a null name is a group of its own, so stations
     sharing a name collapse to one row.  Ties go to the smallest station code,
     then department, then source position.  Rows without a month never win.
     """
-    return first_per_group(_dated(rows), ["libelle_station"], _latest_first())
+    return first_per_group(_dated(rows), [*by, "libelle_station"], _latest_first())
 
 
-def latest_routine(history: DataFrame) -> DataFrame:
+def latest_routine(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest routine state of each station name, with its map colour."""
-    latest = latest_per_name(routine(history))
+    latest = latest_per_name(routine(history), by)
     return latest.withColumn("Couleur", classes.map_colour("lib_ecoul3mod"))
 
 
@@ -75,26 +75,26 @@ def with_lon_lat(df: DataFrame) -> DataFrame:
     return df.withColumn("lon", geo.lambert93_to_lon(x, y)).withColumn("lat", geo.lambert93_to_lat(x, y)).drop(x, y)
 
 
-def latest_complementary(history: DataFrame) -> DataFrame:
+def latest_complementary(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stations seen in the latest month of complementary surveys.
 
     The latest row per name as in ``latest_routine``, then only rows of the
     table-wide latest month, with position in degrees and a point label.
     """
-    latest = keep_max(latest_per_name(complementary(history)), "Mois_campagne")
+    latest = keep_max(latest_per_name(complementary(history), by), "Mois_campagne", by)
     return with_lon_lat(latest.withColumn("Couleur", classes.map_colour("lib_ecoul3mod"))).withColumn(
         "label_point",
         label(F.col("libelle_station"), "; ", F.col("lib_ecoul3mod"), " (dern. obs.: ", iso_date("date_campagne"), ")"),
     )
 
 
-def station_points(latest: DataFrame, frequency: DataFrame) -> DataFrame:
+def station_points(latest: DataFrame, frequency: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Map points: latest-routine stations with position and summer dry share.
 
     Left join to the dry frequency on code and name (null matching null); a
     station without summer visits shows 0 percent but null counts.
     """
-    return map_points(natural_join(latest, frequency, ["code_station", "libelle_station"]))
+    return map_points(natural_join(latest, frequency, [*by, "code_station", "libelle_station"]), keep=by)
 
 
 def map_points(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -47,28 +47,30 @@ PRODUCTS = (
 Keep = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
 
-def build_products(observations: DataFrame, campaigns: DataFrame, stations: DataFrame, zones: DataFrame, keep: Keep) -> None:
+def build_products(observations: DataFrame, campaigns: DataFrame, stations: DataFrame, zones: DataFrame, keep: Keep, by: Sequence[str] = ()) -> None:
     """Build every product in dependency order, handing them to ``keep`` in waves.
 
     Products of one wave depend only on earlier waves, so ``keep`` may store
     them concurrently.  It returns either the lazy plans themselves or the
-    products as stored and read back.
+    products as stored and read back.  With ``by``, columns that observations
+    and zones have, each of its groups gets products of its own, in the same
+    tables.
     """
     wide = keep({"assemble": H.assemble(observations, campaigns, stations), "alert_zones_selected": zones})["assemble"]
-    hist = keep({"classified_history": H.classify(wide)})["classified_history"]
+    hist = keep({"classified_history": H.classify(wide, by)})["classified_history"]
     first = keep(
         {
-            "latest_routine": L.latest_routine(hist),
-            "latest_complementary": L.latest_complementary(hist),
-            "dry_frequency": S.dry_frequency(hist),
-            "class_shares_3": S.class_shares_3(hist),
-            "class_shares_4": S.class_shares_4(hist),
-            "monthly_dry_grid": S.monthly_dry_grid(hist),
-            "dry_spell_distribution": S.dry_spell_distribution(hist),
+            "latest_routine": L.latest_routine(hist, by),
+            "latest_complementary": L.latest_complementary(hist, by),
+            "dry_frequency": S.dry_frequency(hist, by),
+            "class_shares_3": S.class_shares_3(hist, by),
+            "class_shares_4": S.class_shares_4(hist, by),
+            "monthly_dry_grid": S.monthly_dry_grid(hist, by),
+            "dry_spell_distribution": S.dry_spell_distribution(hist, by),
         }
     )
-    points = keep({"station_points": L.station_points(first["latest_routine"], first["dry_frequency"])})["station_points"]
-    keep({"station_timeline_3": T.station_timeline(hist, points, 3), "station_timeline_4": T.station_timeline(hist, points, 4)})
+    points = keep({"station_points": L.station_points(first["latest_routine"], first["dry_frequency"], by)})["station_points"]
+    keep({"station_timeline_3": T.station_timeline(hist, points, 3, by=by), "station_timeline_4": T.station_timeline(hist, points, 4, by=by)})
 
 
 def lazy_products(observations: DataFrame, campaigns: DataFrame, stations: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
@@ -128,6 +130,7 @@ def store_run(
     run_time: dt.datetime | None = None,
     concurrent_jobs: int = 4,
     written_before: Mapping[str, Mapping] | None = None,
+    by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Store every product as ``folder/<product>``, then the manifest; return them read back.
 
@@ -139,7 +142,8 @@ def store_run(
     cluster side by side instead of queueing.  If any write fails, the
     manifest is not written and the run never counts as finished.  Tables
     of the same folder ``written_before``, by name with what was observed of
-    them, are listed as well.
+    them, are listed as well.  With ``by``, each of its groups has products of
+    its own, in folders of their own.
     """
     spark = observations.sparkSession
     stored: dict[str, DataFrame] = {}
@@ -148,7 +152,7 @@ def store_run(
         side_jobs = []
 
         def keep(wave: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            jobs = {name: pool.submit(sinks.write_observed, df, f"{folder}/{name}") for name, df in wave.items()}
+            jobs = {name: pool.submit(sinks.write_observed, df, f"{folder}/{name}", by) for name, df in wave.items()}
             for name, job in jobs.items():
                 stored[name], written[name] = job.result()
             if "assemble" in wave and snapshots is not None:
@@ -156,7 +160,7 @@ def store_run(
                 side_jobs.append(pool.submit(sinks.write_csv_snapshot, stored["assemble"], snapshots, stamp))
             return {name: stored[name] for name in wave}
 
-        build_products(observations, campaigns, stations, zones, keep)
+        build_products(observations, campaigns, stations, zones, keep, by)
         for job in side_jobs:
             job.result()
     sinks.write_manifest(spark, folder, run_id, dict(written_before or {}) | {name: written[name] for name in PRODUCTS})

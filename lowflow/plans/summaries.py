@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,25 +21,25 @@ def _dry():
     return classes.is_dry("lib_ecoul3mod")
 
 
-def dry_frequency(history: DataFrame) -> DataFrame:
+def dry_frequency(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Share of routine summer visits that found each station dry, over all years.
 
     Denominators count every visit, 'NA' and impossible observations included;
     the percentage is rounded half to even to 2 decimals and ``taille_point``
     is its square root.
     """
-    counts = count_with_flag(routine_season(history), ["code_station", "libelle_station"], _dry(), "n_donnees", "n_assecs")
+    counts = count_with_flag(routine_season(history), [*by, "code_station", "libelle_station"], _dry(), "n_donnees", "n_assecs")
     return counts.withColumn("pourcentage_assecs", percent("n_assecs", "n_donnees")).withColumn(
         "taille_point", F.sqrt("pourcentage_assecs")
     )
 
 
-def _class_shares(history: DataFrame, class_col: str, levels) -> DataFrame:
-    keys = ["Mois", "Annee", "code_departement"]
+def _class_shares(history: DataFrame, class_col: str, levels, by: Sequence[str]) -> DataFrame:
+    keys = [*by, "Mois", "Annee", "code_departement"]
     counts = routine(history).groupBy(*keys, F.col(class_col).alias("class_raw")).agg(F.count(F.lit(1)).alias("NB"))
     # A year's counts are at most months x departments x classes, whatever the number of visits.
-    years = counts.groupBy("Annee").agg(F.collect_list(F.struct(*counts.columns)).alias("counts"))
-    latest = years.agg(F.max_by("counts", "Annee").alias("counts"))
+    years = counts.groupBy(*by, "Annee").agg(F.collect_list(F.struct(*counts.columns)).alias("counts"))
+    latest = years.groupBy(*by).agg(F.max_by("counts", "Annee").alias("counts"))
     counts = in_season(latest.select(F.inline("counts")))
     rank = classes.level_rank("class_raw", levels)
     return counts.select(
@@ -51,33 +53,33 @@ def _class_shares(history: DataFrame, class_col: str, levels) -> DataFrame:
     ).withColumn("Label_p", whole_percent_text("frq"))
 
 
-def class_shares_3(history: DataFrame) -> DataFrame:
+def class_shares_3(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest year's routine summer visits by month, department and three classes.
 
     The latest year is the largest routine year, taken before the season
     filter, so a routine survey in April of a new year empties the result.
     'NA' and 'Observation impossible' stay separate rows with a null class.
     """
-    return _class_shares(history, "lib_ecoul3mod", classes.LEVELS_3)
+    return _class_shares(history, "lib_ecoul3mod", classes.LEVELS_3, by)
 
 
-def class_shares_4(history: DataFrame) -> DataFrame:
+def class_shares_4(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """As ``class_shares_3`` with the four-class recoding."""
-    return _class_shares(history, "lib_ecoul4mod", classes.LEVELS_4)
+    return _class_shares(history, "lib_ecoul4mod", classes.LEVELS_4, by)
 
 
-def monthly_dry_grid(history: DataFrame) -> DataFrame:
+def monthly_dry_grid(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Share of routine summer visits found dry per year and month, gaps included.
 
     Every pair of an observed year and an observed month is present; added
     cells have null measures and empty labels.  The percentage is rounded to
     2 decimals and then again to a whole number for its label.
     """
-    counts = count_with_flag(routine_season(history), ["Annee", "Mois"], _dry(), "n_donnees", "n_assecs")
+    counts = count_with_flag(routine_season(history), [*by, "Annee", "Mois"], _dry(), "n_donnees", "n_assecs")
     cells = counts.withColumn("pourcentage_assecs", percent("n_assecs", "n_donnees")).withColumn(
         "taille_point", F.sqrt(F.col("pourcentage_assecs") + 1)
     )
-    grid = complete_grid(cells, "Annee", "Mois")
+    grid = complete_grid(cells, "Annee", "Mois", by)
     return grid.withColumn("Label", ratio_text("n_assecs", "n_donnees")).withColumn(
         "Label_p", F.coalesce(whole_percent_text("pourcentage_assecs"), F.lit(""))
     )
@@ -88,15 +90,15 @@ def _visit_order():
     return [F.col("date_campagne"), F.col("code_departement"), F.col("obs_seq")]
 
 
-def longest_runs_by_year(history: DataFrame) -> DataFrame:
+def longest_runs_by_year(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Longest run of consecutive dry routine summer visits per station and year.
 
     Runs count visits, not calendar months: a skipped month does not break a
     run, any other class ('NA' included) does, and runs restart each year.
     """
     rows = routine_season(history)
-    positioned = run_position(rows, ["code_station", "Annee"], _visit_order(), _dry(), "run_pos")
-    return positioned.groupBy("code_station", "Annee").agg(F.max("run_pos").alias("max_nb_mois_assec"))
+    positioned = run_position(rows, [*by, "code_station", "Annee"], _visit_order(), _dry(), "run_pos")
+    return positioned.groupBy(*by, "code_station", "Annee").agg(F.max("run_pos").alias("max_nb_mois_assec"))
 
 
 def duration_label(n: str) -> F.Column:
@@ -107,14 +109,14 @@ def duration_label(n: str) -> F.Column:
     )
 
 
-def dry_spell_distribution(history: DataFrame) -> DataFrame:
+def dry_spell_distribution(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per year, how many stations had a longest dry run of each length.
 
     ``pct`` is the share of that year's stations (0 to 1, unrounded).
     """
-    runs = longest_runs_by_year(history)
-    dist = runs.groupBy("Annee", "max_nb_mois_assec").agg(F.count(F.lit(1)).alias("nb_station"))
-    return dist.withColumn("pct", share_within("nb_station", ["Annee"])).withColumn(
+    runs = longest_runs_by_year(history, by)
+    dist = runs.groupBy(*by, "Annee", "max_nb_mois_assec").agg(F.count(F.lit(1)).alias("nb_station"))
+    return dist.withColumn("pct", share_within("nb_station", [*by, "Annee"])).withColumn(
         "label", duration_label("max_nb_mois_assec")
     )
 
