@@ -415,3 +415,22 @@ def regional_bulletins(spark: SparkSession, root: str) -> DataFrame:
     from lowflow.session import new_run_folder
 
     return regions.regional_bulletins(spark, root, new_run_folder(spark, "regions"))
+
+
+def station_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return S.station_recovery(_current_history(spark, root))
+
+
+def unvisited_station_estimates(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Estimates for the stations that the latest complementary survey missed; its visits, a row a station, are stored first."""
+    from lowflow.session import new_run_folder
+    from lowflow.sources import sinks
+
+    h = _history(spark, root)
+    visited = sinks.write_table(L.latest_complementary(h), f"{new_run_folder(spark, 'estimates')}/latest_complementary")
+    return L.unvisited_station_estimates(L.complementary_coverage(L.status_from_history(h), visited), visited, read_table(spark, root, "stations"), k)
+
+
+def reattach_visits(spark: SparkSession, root: str) -> DataFrame:
+    t = SurveyTables.load(spark, root)
+    return Q.reattach_visits(Q.current_observations(t.observations), t.campaigns, t.stations)

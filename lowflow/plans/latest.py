@@ -11,6 +11,7 @@ from lowflow.functions import classes, dates, geo
 from lowflow.functions.numbers import percent
 from lowflow.functions.text import iso_date, label
 from lowflow.operators.joins import natural_join, semi_join
+from lowflow.operators.nearest import nearest_places
 from lowflow.operators.ranking import first_per_group, keep_max
 from lowflow.plans.history import complementary, routine
 
@@ -152,3 +153,22 @@ def complementary_coverage(status: DataFrame, latest_comp: DataFrame) -> DataFra
         F.col("libelle_station").alias("label_point"),
     )
     return visited.unionByName(missed)
+
+
+def unvisited_station_estimates(coverage: DataFrame, complementary: DataFrame, stations: DataFrame, k: int = 5) -> DataFrame:
+    """How likely the mapped stations that the latest complementary survey missed are dry, from the ``k`` nearest it visited.
+
+    Only visits that settle whether the stream flows count.  Positions are those of ``stations``; a missed
+    station without one, or with nobody to learn from, has an empty list and null figures.
+    """
+    place = stations.select("code_station", F.col("coordonnee_x_station").alias("x"), F.col("coordonnee_y_station").alias("y"))
+    settled = complementary.where(F.col("lib_ecoul3mod").isin(*classes.LEVELS_3)).select("code_station", classes.is_dry("lib_ecoul3mod").alias("dry"))
+    settled = settled.join(place, "code_station").select(F.col("code_station").alias("neighbour"), F.col("x").alias("other_x"), F.col("y").alias("other_y"), "dry")
+    missed = coverage.where("NOT visited").select("code_station", "libelle_station").join(place, "code_station", "left")
+    near = nearest_places(missed, settled, "neighbour", k).join(settled.select("neighbour", "dry"), "neighbour")
+    near = near.groupBy("x", "y").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "neighbour"))).alias("near"), F.min("distance").alias("nearest_m"), F.count_if("dry").alias("n_dry"), F.count("*").alias("n")
+    )
+    return missed.join(near, ["x", "y"], "left").select(
+        "code_station", "libelle_station", F.coalesce("near.neighbour", F.array().cast("array<string>")).alias("neighbours"), "nearest_m", percent("n_dry", "n").alias("pct_dry")
+    )

@@ -14,6 +14,8 @@ from lowflow import schemas
 from lowflow.functions import classes
 from lowflow.functions.dates import utc_day
 from lowflow.functions.text import fold_text, folded_text, name_key
+from lowflow.operators.nearest import nearest_in_time
+from lowflow.operators.similar import similar_texts
 
 # Largest gap, in days, between a visit and its campaign's date.
 MAX_VISIT_GAP_DAYS = 7
@@ -162,3 +164,41 @@ def station_name_variants(stations: DataFrame) -> DataFrame:
     )
     return agg.where(F.size("variants") >= 2)
 
+
+
+def reattach_visits(current: DataFrame, campaigns: DataFrame, stations: DataFrame) -> DataFrame:
+    """The likeliest campaign of every visit that matches none by its code and department.
+
+    ``current`` holds one row per visit.  A visit without a department takes its station's.  In that
+    department the campaign of the visit's own code is taken if there is one, otherwise the one nearest in
+    time, earlier or later; ties go to the earlier and then to the smaller code.
+    """
+    campaigns = campaigns.select("code_campagne", "code_departement", "date_campagne", "libelle_type_campagne").distinct()
+    known = campaigns.select("code_campagne", "code_departement")
+    home = stations.select("code_station", F.col("code_departement").alias("__home"))
+    lost = current.join(known, ["code_campagne", "code_departement"], "left_anti").join(home, "code_station", "left").select(
+        "obs_seq", "code_station", "code_campagne", F.coalesce("code_departement", "__home").alias("departement"), "date_observation"
+    )
+    found = F.struct(F.col("code_campagne").alias("found_campagne"), "date_campagne", "libelle_type_campagne")
+    listed = campaigns.select(F.col("code_departement").alias("departement"), "code_campagne", "date_campagne", found.alias("found"))
+    by_day = listed.groupBy("departement", "date_campagne").agg(F.min_by("found", "code_campagne").alias("nearest"))
+    lost = nearest_in_time(lost, by_day, ["departement"], "date_observation", "date_campagne", "nearest")
+    lost = lost.join(listed.select("departement", "code_campagne", F.col("found").alias("own")), ["departement", "code_campagne"], "left")
+    lost = lost.withColumn("found", F.coalesce("own", F.when(F.col("departement").isNotNull(), F.col("nearest"))))
+    return lost.select("obs_seq", "code_station", "code_campagne", "departement", "found.*", F.datediff("date_observation", "found.date_campagne").cast("long").alias("days_off"))
+
+
+def match_station_names(typed: DataFrame, stations: DataFrame, max_distance: int = 2) -> DataFrame:
+    """The stored names nearest to each name of ``typed``, in letters inserted, deleted or replaced.
+
+    Case, outer and repeated blanks and the form of accents do not count.  Names with the same normal form
+    are one, with the codes of all its stations; equally near names give a row each.  A typed name that
+    nothing is within ``max_distance`` of has one row with nulls.
+    """
+    stored = stations.where(F.col("libelle_station").isNotNull()).groupBy("libelle_station").agg(F.collect_set("code_station").alias("codes"))
+    stored = stored.groupBy(name_key("libelle_station").alias("name_key")).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("codes")))).alias("codes"))
+    typed = typed.select("typed").distinct().withColumn("typed_key", name_key("typed"))
+    pairs = similar_texts(typed.select("typed_key").distinct(), stored.select("name_key"), "typed_key", "name_key", max_distance)
+    nearest = pairs.groupBy("typed_key").agg(F.min("distance").alias("distance"))
+    best = pairs.join(nearest, ["typed_key", "distance"]).join(stored, "name_key")
+    return typed.join(best, "typed_key", "left").select("typed", "name_key", "distance", "codes")

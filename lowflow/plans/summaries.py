@@ -259,6 +259,20 @@ def station_newly_dry(history: DataFrame) -> DataFrame:
     return pairs.where((F.col("now") == "Assec") & (F.col("before") == "Ecoulement visible")).drop("before", "now")
 
 
+def station_recovery(history: DataFrame) -> DataFrame:
+    """Stations whose latest routine visit found them flowing, when before that they were last flowing or dry, and dry.
+
+    ``history`` holds one row per visit.  Visits in between with any other class, such as standing water, do not matter.
+    """
+    rows = routine(history).where(F.col("date_campagne").isNotNull())
+    order = Window.partitionBy("code_station").orderBy("date_campagne", "obs_seq")
+    settled = F.when(F.col("lib_ecoul3mod").isin(classes.VISIBLE, classes.DRY), F.struct("lib_ecoul3mod", "date_campagne"))
+    before = F.last(settled, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    last = rows.select("*", before.alias("before"), F.lead("obs_seq").over(order).alias("later")).where(F.col("later").isNull())
+    found = last.where((F.col("lib_ecoul3mod") == classes.VISIBLE) & (F.col("before.lib_ecoul3mod") == classes.DRY))
+    return found.select("code_station", "libelle_station", "code_departement", F.col("before.date_campagne").alias("dry_date"), F.col("date_campagne").alias("flowing_date"))
+
+
 def dry_share_change(by_year: DataFrame) -> DataFrame:
     """Change in each department's summer dry share from one year to the next.
 
