@@ -434,3 +434,33 @@ def unvisited_station_estimates(spark: SparkSession, root: str, k: int = 5) -> D
 def reattach_visits(spark: SparkSession, root: str) -> DataFrame:
     t = SurveyTables.load(spark, root)
     return Q.reattach_visits(Q.current_observations(t.observations), t.campaigns, t.stations)
+
+
+def dry_areas_by_month(spark: SparkSession, root: str, reach: float = 10_000.0) -> DataFrame:
+    from lowflow.plans import spread
+    from lowflow.session import new_run_folder
+    from lowflow.sources import sinks
+
+    folder = new_run_folder(spark, "areas")
+    return spread.dry_areas_by_month(_current_history(spark, root), lambda rows, name: sinks.write_table(rows, f"{folder}/{name}"), reach)
+
+
+def station_state_as_known(spark: SparkSession, root: str) -> DataFrame:
+    from lowflow.plans import knowledge
+
+    t = SurveyTables.load(spark, root)
+    return knowledge.station_state_as_known(t.observations, t.campaigns, t.stations)
+
+
+def update_report_products(spark: SparkSession, root: str, since: str = "2026-10-01 00:00:00") -> DataFrame:
+    """Publish the products as of ``since`` (UTC), then bring them up to date; how much of each changed."""
+    from pyspark.sql import functions as F
+
+    from lowflow.session import new_run_folder
+    from lowflow.streaming import publishing
+
+    state = new_run_folder(spark, "updates")
+    observations = _observations(spark, root)
+    earlier = observations.where(F.unix_micros("landed_at") < F.unix_micros(F.lit(f"{since}+00:00").cast("timestamp")))
+    publishing.publish(spark, state, Q.current_observations(earlier), root)
+    return publishing.update_products(spark, state, Q.current_observations(observations), root)
