@@ -140,7 +140,7 @@ def predict(docs: DataFrame, langs: list[str], table: np.ndarray, keep: list[str
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(chunk.first, chunk.n) for i in range(len(keep))), *told_columns], names=result.names)
 
     result = T.StructType([*(T.StructField(f"c{i}", docs.schema[c].dataType) for i, c in enumerate(keep)), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("languages", T.ArrayType(T.StringType()))])
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(tell, result).toDF(*keep, "lang_pred", "score", "languages")
+    return docs.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(keep)), "text").mapInArrow(tell, result).toDF(*keep, "lang_pred", "score", "languages")
 
 
 def keep_known(docs: DataFrame) -> DataFrame:

@@ -119,14 +119,17 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return joined.select("doc_id", "from", to.alias("to")).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("runs"))
 
 
-def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` with later copies of repeated runs of at least ``min_words`` words deleted, and ``deleted_lines``, how many lines that were."""
-    runs = later_copies(docs.select("doc_id", "text"), min_words).select(F.col("doc_id").alias("_doc"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, docs["doc_id"] == F.col("_doc"), "left")
-    lines = F.split(docs["text"], "\n")
-    left = F.filter(lines, lambda _, i: ~F.exists("_runs", lambda r: i.between(r["from"], r["to"])))
-    text = F.when(F.col("_runs").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
-    gone = F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines) - F.size(left))
-    others = [docs[c] for c in docs.columns if c not in ("text", "deleted_lines")]
-    names = [c for c in docs.columns if c != "deleted_lines"]
-    return joined.select(*others, text.alias("text"), gone.cast("long").alias("deleted_lines")).select(*names, "deleted_lines")
+def delete_repeated_lines(docs: DataFrame, min_words: int = 50, counted: str = "deleted_lines") -> DataFrame:
+    """``docs`` with later copies of repeated runs of at least ``min_words`` words deleted.
+
+    The column ``counted``, which takes the place of any of that name, says how many lines that were.
+    """
+    runs = later_copies(docs.select("doc_id", "text"), min_words)
+    joined = docs.select("doc_id", "text", F.struct("*").alias("row")).join(runs, "doc_id", "left")
+    lines = F.split("text", "\n")
+    left = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: i.between(r["from"], r["to"])))
+    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    gone = F.when(F.col("runs").isNull(), 0).otherwise(F.size(lines) - F.size(left))
+    cut = joined.select("row", text.alias("text"), gone.cast("long").alias("gone"))
+    own = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != counted]
+    return cut.select(*own, F.col("gone").alias(counted))

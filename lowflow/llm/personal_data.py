@@ -182,7 +182,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of personal data in its text replaced by its kind in angle brackets. Null texts stay null."""
+    """``docs`` with every span of personal data in its text replaced by its kind in angle brackets. Null texts and all other columns stay."""
     names = F.array(*(F.lit(f"<{k}>") for k in KINDS))
     order = F.array_sort(F.transform(F.concat("fixed", "added"), lambda x: F.struct(x.start, x.end, x.kind)))
 
@@ -193,6 +193,6 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate(order, start, add, lambda s: F.concat(s.out, F.substring(F.col("text"), s.at + 1, F.length("text"))))
-    found = private_spans(docs, train(docs))
+    found = private_spans(docs.select(F.struct("*").alias("row"), "text"), train(docs))
     text = F.when(F.size("fixed") + F.size("added") > 0, masked).otherwise(F.col("text"))
-    return found.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    return found.select("row", text.alias("text")).select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

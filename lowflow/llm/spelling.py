@@ -237,18 +237,21 @@ def _near_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"word": guests.take(pa.array(met)), "n_near": count[met], "form": words.take(pa.array(best[met])), "form_n": n[best[met]]})
 
 
+def _counts() -> list[Column]:
+    """How often each of the ``HEAD`` groups occurs in ``word``, as columns count_0 and so on."""
+    letters = ["".join(chr(start + group) for start in (0x60, 0xC0, 0xE0)) for group in HEAD]
+    return [(F.length("word") - F.length(F.translate("word", x, ""))).alias(f"count_{i}") for i, x in enumerate(letters)]
+
+
 def _head(changes: tuple[int, ...] = (0,) * len(HEAD)) -> Column:
-    """Name of the subtree of ``word``, or of the one with other counts; null if a count is below zero."""
-    counts = []
-    for group, change in zip(HEAD, changes):
-        letters = "".join(chr(start + group) for start in (0x60, 0xC0, 0xE0))
-        count = F.length("word") - F.length(F.translate("word", letters, "")) + change
-        counts.append(F.when(count >= 0, count.cast("string")))
-    return F.concat(*(x for c in counts for x in (c, F.lit(" "))))
+    """Name of the subtree of a word with its ``_counts``, or of the one with other counts; null if a count is below zero."""
+    counts = [F.col(f"count_{i}") + change for i, change in enumerate(changes)]
+    return F.when(F.least(*counts) >= 0, F.concat_ws(" ", *(c.cast("string") for c in counts)))
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """word, n_near, form and form_n of every word of ``vocabulary`` (word, n) with near words; form is the most frequent of these."""
+    vocabulary = stored(vocabulary.select("word", "n", *_counts()), "letter-counts")
     budget = [c for c in product((-1, 0, 1), repeat=len(HEAD)) if c.count(1) <= 1 and c.count(-1) <= 1]
     visits = F.explode(F.array_compact(F.array(*map(_head, budget)))).alias("subtree")
     residents = vocabulary.groupBy(_head().alias("subtree")).agg(F.count("*").alias("residents"))

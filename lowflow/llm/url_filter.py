@@ -104,6 +104,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     part = {side: scores.filter(~F.col("learnt") & (F.col("label") == side)).agg(F.avg("score"), F.stddev_pop("score")).first() for side in (ALLOW, BLOCK)}
     (a, da), (b, db) = part[ALLOW], part[BLOCK]
     limit = 0.0 if a is None or b is None else (a * (db + 1e-9) + b * (da + 1e-9)) / (da + db + 2e-9)
-    judged = parsed.join(scores.select("spelt", "score"), "spelt", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    judged = parsed.join(scores.select("spelt", "score"), "spelt", "left").withColumn("score", F.when(F.col("spelt") == "\n" * (ORDER + 1), 0.0).otherwise(F.coalesce("score", F.lit(0.0))))
     own = F.when(F.col("score") >= limit, ALLOW).otherwise(BLOCK)
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "score", F.lit(limit).alias("limit"))

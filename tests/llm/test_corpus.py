@@ -376,3 +376,18 @@ def test_empty_tables_and_clashing_columns(docs, name):
     wide = docs.withColumns({c: F.lit("x") for c in extra})
     assert OPERATORS[name](docs.limit(0)).count() == 0
     assert OPERATORS[name](wide.filter("doc_id < 12")).count() > 0
+
+
+@pytest.mark.parametrize("name", ["lines", "masking", "known"])
+def test_columns_of_the_user_keep_their_values(docs, name):
+    extra = ["_text", "_doc", "_runs", "_spans", "fixed", "added", "runs", "row", "c0", "begin", "line"]
+    wide = docs.withColumns({c: F.concat(F.lit(f"{c} of "), F.col("doc_id").cast("string")) for c in extra}).filter("doc_id < 40")
+    rows = OPERATORS[name](wide).collect()
+    assert len(rows) > 20 and all(r[c] == f"{c} of {r.doc_id}" for r in rows for c in extra)
+
+
+def test_urls_without_a_scheme_score_nothing(spark):
+    rows = [(i, f"https://{'good' if i % 2 else 'bad'}{i}.{'com' if i % 2 else 'net'}/{'' if i % 2 else 'es/'}x") for i in range(60)] + [(90, None), (91, "no scheme")]
+    rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "net", "/es/")]
+    got = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert all((got[i].host, got[i].path, got[i].rule, got[i].score) == ("", "", None, 0.0) for i in (90, 91))
