@@ -31,8 +31,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def first_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without runs of lines that came before; those left without a word go."""
-    cut = delete_repeated_lines(docs)
-    return _counted(cut.filter((F.col("deleted_lines") == 0) | F.col("text").rlike(WORD)), docs.columns)
+    gone = "__deleted_lines"
+    cut = delete_repeated_lines(docs, counted=gone)
+    return _counted(cut.filter((F.col(gone) == 0) | F.col("text").rlike(WORD)), docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
