@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lowflow.operators.ranking import sort_rows
 from lowflow.plans import history as H
 from lowflow.plans import latest as L
 from lowflow.plans import quality as Q
@@ -19,7 +20,7 @@ from lowflow.plans import summaries as S
 from lowflow.plans import timelines as T
 from lowflow.plans import zones as Z
 from lowflow.sources import scans
-from lowflow.sources.tables import SurveyTables, read_table
+from lowflow.sources.tables import SurveyTables, area_layers, read_table
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -257,14 +258,15 @@ def station_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write the wide table as a CSV snapshot stamped with the run minute; read it back as text."""
+    """Write the wide table as a CSV snapshot stamped with the run minute, by department, station and date; read it back as text."""
     import datetime as dt
 
     from lowflow.session import new_run_folder
     from lowflow.sources import sinks
 
     wide = assemble(spark, root)
-    path = sinks.write_csv_snapshot(wide, new_run_folder(spark, "snapshots"), dt.datetime.now(dt.timezone.utc))
+    ordered = sort_rows(wide, ["code_departement", "code_station", "date_campagne", "obs_seq"])
+    path = sinks.write_csv_snapshot(ordered, new_run_folder(spark, "snapshots"), dt.datetime.now(dt.timezone.utc))
     return sinks.read_csv_snapshot(spark, path, wide.columns)
 
 
@@ -374,8 +376,9 @@ def report_map_layers(spark: SparkSession, root: str) -> DataFrame:
     latest = sinks.write_table(L.latest_routine_with_frequency(h), f"{folder}/latest_routine")
     complementary = sinks.write_table(L.latest_complementary(h), f"{folder}/latest_complementary")
     status = L.with_status_label(L.map_points(latest, keep=["Couleur", "date_campagne"]))
-    departments = R.departments_with_stations(read_table(spark, root, "departments"), latest)
-    features = layers.map_features(departments, alert_zones_selected(spark, root), status, L.complementary_coverage(status, complementary))
+    zones, outlines = area_layers(spark, root)
+    departments = R.departments_with_stations(outlines, latest)
+    features = layers.map_features(departments, R.alert_zones_selected(zones, outlines), status, L.complementary_coverage(status, complementary))
     features = sinks.write_table(features, f"{folder}/features")
     sinks.write_geojson(features, f"{folder}/geojson")
     return layers.with_points(features)

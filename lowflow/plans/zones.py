@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lowflow.functions import classes, wkt
+from lowflow.functions import classes, geo, wkt
 from lowflow.functions.numbers import percent
 from lowflow.operators.spatial import points_in_areas
 from lowflow.plans.history import routine
@@ -15,8 +15,8 @@ from lowflow.plans.report import SURFACE_WATER
 def latest_visits(history: DataFrame) -> DataFrame:
     """Each station's latest dated routine visit, by station code: its date, class and position."""
     rows = routine(history).where(F.col("date_campagne").isNotNull())
-    kept = ["date_campagne", "lib_ecoul3mod", "coordonnee_x_station", "coordonnee_y_station"]
-    latest = rows.groupBy("code_station").agg(F.max_by(F.struct(*kept), F.struct("date_campagne", "obs_seq")).alias("visit"))
+    place = geo.lambert93_point("coordonnee_x_station", "coordonnee_y_station").alias("place")
+    latest = rows.groupBy("code_station").agg(F.max_by(F.struct("date_campagne", "lib_ecoul3mod", place), F.struct("date_campagne", "obs_seq")).alias("visit"))
     return latest.select("code_station", "visit.*")
 
 
@@ -27,7 +27,7 @@ def alert_zone_status(zones: DataFrame, history: DataFrame) -> DataFrame:
     without stations has counts of 0; where its outline is missing or unreadable, all figures are null.
     """
     surface = zones.where(F.col("type") == SURFACE_WATER).select("code_zone", "libel", wkt.polygons("geometry").alias("area"))
-    inside = points_in_areas(latest_visits(history), surface.select("code_zone", "area"), "coordonnee_x_station", "coordonnee_y_station", "area")
+    inside = points_in_areas(latest_visits(history), surface.select("code_zone", "area"), "place.x", "place.y", "area")
     counts = inside.groupBy("code_zone").agg(
         F.count("*").alias("n"), F.count_if(classes.is_dry("lib_ecoul3mod")).alias("dry"), F.max("date_campagne").alias("last_visit")
     )
