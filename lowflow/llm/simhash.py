@@ -12,6 +12,7 @@ equal fingerprints; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -48,5 +49,16 @@ def near_fingerprints(found: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     tables = F.explode(F.array(*(F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("block")) for i, m in enumerate(signed))))
     entries = found.select("fingerprint").distinct().select("fingerprint", tables.alias("t")).select("t.table", "t.block", "fingerprint")
     a, b = entries.withColumnRenamed("fingerprint", "a"), entries.withColumnRenamed("fingerprint", "b")
-    close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
-    return a.join(b, ["table", "block"]).filter(close).select("a", "b").distinct()
+    differ = F.col("a").bitwiseXOR(F.col("b"))
+    # A pair may meet in several tables; the first of them counts, which the two fingerprints tell by themselves.
+    before = reduce(lambda x, y: x | y, ((F.col("table") > i) & (differ.bitwiseAND(F.lit(m).cast("long")) == 0) for i, m in enumerate(signed)))
+    return a.join(b, ["table", "block"]).filter((F.col("a") < F.col("b")) & (F.bit_count(differ) <= radius) & ~before).select("a", "b")
+
+
+def count_near(found: DataFrame, radius: int = 3) -> DataFrame:
+    """fingerprint and n_near: for a row with that fingerprint in ``found``, how many other rows differ in at most ``radius`` bits."""
+    copies = found.groupBy("fingerprint").count()
+    pairs = near_fingerprints(copies, radius)
+    both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*")
+    others = both.join(copies.withColumnRenamed("fingerprint", "b"), "b").groupBy(F.col("a").alias("fingerprint")).agg(F.sum("count").alias("others"))
+    return copies.join(others, "fingerprint", "left").select("fingerprint", (F.coalesce("others", F.lit(0)) + F.col("count") - 1).alias("n_near"))

@@ -391,3 +391,12 @@ def test_urls_without_a_scheme_score_nothing(spark):
     rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "net", "/es/")]
     got = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
     assert all((got[i].host, got[i].path, got[i].rule, got[i].score) == ("", "", None, 0.0) for i in (90, 91))
+
+
+def test_near_fingerprints_are_counted_with_their_copies(spark):
+    pick = random.Random(9)
+    base = [pick.getrandbits(64) for _ in range(5)]
+    found = [pick.choice(base) ^ sum(1 << k for k in pick.sample(range(64), pick.randint(0, 3))) for _ in range(300)] + base * 3
+    signed = [x - (1 << 64) if x >> 63 else x for x in found]
+    got = {r.fingerprint: r.n_near for r in simhash.count_near(spark.createDataFrame([(x,) for x in signed], "fingerprint long")).collect()}
+    assert got == {s: sum((x ^ y).bit_count() <= 3 for y in found) - 1 for s, x in zip(signed, found)}
