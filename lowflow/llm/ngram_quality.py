@@ -1,37 +1,45 @@
 """Reject documents whose text a language model finds too predictable or too surprising.
 
-The model has two levels.  The upper one knows every pair of neighbouring words
-of the corpus by the number of different words that it follows, as in
-Kneser-Ney smoothing; it grows with the corpus and is only ever held in parts,
-each by one task.  What it has not seen is spelt by the lower one, a modified
-Kneser-Ney model of characters.  Since a symbol there is one of 64, it has at
-most 64 ** 4 n-grams, kept as sorted arrays of n-gram hashes (six bits a
-symbol, free of collisions) with their discounted probabilities, and of
-contexts with their back-off weights.
-
-A text is judged by what the other texts say: the words that a pair follows in
-the text itself do not count for it, so copies of a text do not make it
-predictable.  Each language has its own lower and upper limit of the
-perplexity, taken from all its documents.
+The model is a modified Kneser-Ney model of word pairs over the most frequent
+``VOCABULARY`` words; all other words share one place in it and are spelt by a
+modified Kneser-Ney model of characters.  The pairs of all texts are counted
+whole.  Their number grows with the corpus, so no task ever holds them all:
+
+- texts are read in blocks, and each block asks once for each of its distinct
+  pairs, as a sorted array of 32-bit pair hashes (free of collisions) cut by range;
+- each range is summed by one task, which answers every block in the same order;
+- the block's texts, as word numbers, meet these answers and are scored.
+
+What is known of single words and of character n-grams has a fixed largest size
+and is sent to every task.
+
+A text is judged by what other texts say: the count of each pair is taken
+without the text's own pairs and those of its exact copies.  Each language has
+its own lower and upper limit of the perplexity, taken from all its documents.
 
 Null and empty texts have no words and are rejected by the word count. A null
-language is a language of its own. Repeated rows are judged alike. An empty
-table gives an empty result; columns other than doc_id, text and lang are not
-looked at.
+language is a language of its own. Repeated rows are judged alike, and so are
+texts that score the same; a score on a limit is kept. An empty table gives an
+empty result; columns other than doc_id, text and lang are not looked at. The
+table is read several times and must give its rows in the same order each time,
+as a stored one does; otherwise the job fails. One text is handled whole, in about
+60 times its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lowflow.llm.bytetext import CASELESS, SPACE, Chunk, chunks, hashes, mixed, words
+from lowflow.llm.bytetext import CASELESS, SPACE, Chunk, Words, chunks, hashes, mixed, words
 from lowflow.llm.shipping import ship_package
 from lowflow.llm.storage import stored
 
@@ -39,12 +47,16 @@ ORDER = 4
 #: Half the width of a language's band: so many times the distance between its quartiles, and more for short texts.
 SPREAD, SHORT = 4.0, 6.0
 SALTS = 256
-#: Bytes of text whose word pairs one task holds at a time, and bytes of text sent to these tasks together.
-PART, BLOCK = 1 << 25, 1 << 23
-#: What the discount takes from each pair's count for pairs that were not seen.
-DISCOUNT = 0.75
-_PAIR = np.dtype([("pair", "<u8"), ("before", "<u4"), ("spelt", "<f4")])
-_RUN = np.dtype([("text", "<i8"), ("n", "<i4"), ("size", "<i4")])
+#: Words that the pair model tells apart, the most frequent ones; with OTHER and BEGIN they fill 16 bits.
+VOCABULARY = (1 << 16) - 2
+OTHER, BEGIN = 0, (1 << 16) - 1
+#: Bytes of text in a block, and words of text whose pairs one task sums.
+BLOCK, PART = 1 << 24, 1 << 22
+#: Spreads pairs evenly over all 32-bit numbers, and back.
+_SPREAD = 0x9E3779B1
+_BACK = pow(_SPREAD, -1, 1 << 32)
+_TEXT = np.uint64(1 << 63)
+_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes"]
 
 
 def _symbols() -> np.ndarray:
@@ -99,6 +111,13 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "gram int, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
+def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
+    """What modified Kneser-Ney smoothing takes off counts of 0, 1, 2 and more, from the numbers of n-grams seen one to four times."""
+    n1, n2, n3, n4 = (max(float(n), 1.0) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
+
+
 def fit(gram: np.ndarray, count: np.ndarray) -> Model:
     """Modified Kneser-Ney estimates from the counts of the highest order.
 
@@ -109,10 +128,7 @@ def fit(gram: np.ndarray, count: np.ndarray) -> Model:
     gram, count = gram[order].astype(np.int64), count[order].astype(np.float64)
     model = Model([], [], [], [])
     for level in range(ORDER, 0, -1):
-        n1, n2, n3, n4 = (max(float((count == k).sum()), 1.0) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
-        off = np.minimum(discounts[np.minimum(count, 3).astype(int)], count)
+        off = np.minimum(discounts(*((count == k).sum() for k in (1, 2, 3, 4)))[np.minimum(count, 3).astype(int)], count)
         context, first, which = np.unique(gram >> 6, return_index=True, return_inverse=True)
         total = np.add.reduceat(count, first) if len(gram) else count
         model.grams.insert(0, gram)
@@ -187,25 +203,6 @@ def text_measures(chunk: Chunk) -> dict[str, np.ndarray]:
     }
 
 
-def _text_keys(chunk: Chunk) -> np.ndarray:
-    return hashes(chunk, chunk.offsets[:-1], chunk.offsets[1:]).view(np.int64)
-
-
-def measure(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, the text measures, n_bytes and text_key, a hash of the text."""
-    ship_package(docs.sparkSession)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column(2)):
-                measures = text_measures(chunk) | {"n_bytes": np.diff(chunk.offsets), "text_key": _text_keys(chunk)}
-                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(chunk.first, chunk.n) for i in (0, 1)), *(pa.array(x.astype(np.int64)) for x in measures.values())], names=["doc_id", "lang", *measures])
-
-    schema = T.StructType([docs.schema["doc_id"], docs.schema["lang"], *(T.StructField(x, T.LongType()) for x in [*names, "n_bytes", "text_key"])])
-    return docs.select("doc_id", "lang", "text").mapInArrow(count, schema)
-
-
 def _unspaced(data: np.ndarray) -> np.ndarray:
     """Bytes that begin a word without white space: each character of scripts that write none, and what follows it."""
     after = np.append(data[1:], 0)[: len(data)]
@@ -217,97 +214,228 @@ def _unspaced(data: np.ndarray) -> np.ndarray:
     return cut
 
 
-def word_pairs(chunk: Chunk, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word with the one before it, as ``_PAIR``; its text; and the bytes of both. ``bits``: surprise of each byte.
-
-    The first word of a text makes a pair with the text's beginning.
-    """
+def _found(chunk: Chunk) -> tuple[Words, np.ndarray]:
+    """The words of a chunk and a 40-bit hash of each."""
     found = words(chunk, _unspaced(chunk.data) if (chunk.data >= 0xE0).any() else None)
-    count = np.diff(found.of)
-    own = hashes(chunk, found.starts, found.ends, CASELESS)
-    place = np.arange(len(own)) - np.repeat(found.of[:-1], count)
-    back = lambda k: np.where(place >= k, np.roll(own, k), np.uint64(0))
-    result = np.empty(len(own), _PAIR)
-    result["pair"] = mixed(own + mixed(back(1) + np.uint64(1)))
-    result["before"] = np.where(place >= 1, back(2) >> np.uint64(32), 1)
-    starts = np.where(place >= 1, np.roll(found.starts, 1), found.starts)
-    total = np.concatenate([[0], np.cumsum(bits, dtype=np.float64)])
-    result["spelt"] = total[found.ends] - total[starts]
-    return result, np.repeat(np.arange(chunk.n), count), found.ends - starts
-
-
-def pair_bits(pairs: np.ndarray, text: np.ndarray, parts: int) -> np.ndarray:
-    """Surprise of each of ``pairs``, which are all that fell into one of ``parts`` equal parts by their hash.
-
-    A pair counts once for each word that it follows in other texts but not in its own.
+    return found, hashes(chunk, found.starts, found.ends, CASELESS) >> np.uint64(24)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in all texts: word (its hash), count."""
+    ship_package(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in blocks(batches, 0):
+            word, n = np.unique(np.concatenate([_found(chunk)[1] for _, chunk in block]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(n)], names=["word", "count"])
+
+    return docs.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, list[tuple[pa.RecordBatch, Chunk]]]]:
+    """Runs of rows with about ``BLOCK`` bytes of text, under a number that only the reading order decides."""
+    number = TaskContext.get().partitionId() << 32
+    block, held = [], 0
+    for batch in batches:
+        for chunk in chunks(batch.column(column)):
+            block.append((batch.slice(chunk.first, chunk.n), chunk))
+            held += len(chunk.data)
+            if held >= BLOCK:
+                yield number, block
+                number, block, held = number + 1, [], 0
+    if block:
+        yield number, block
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all lowest bytes first; small numbers cost little."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+
+
+def numbered(word: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Place of each word in the sorted vocabulary, from 1; OTHER if it has none."""
+    if not len(vocabulary):
+        return np.zeros(len(word), np.uint32)
+    at = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
+    return np.where(vocabulary[at] == word, at + 1, OTHER).astype(np.uint32)
+
+
+def word_pairs(word: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Each word with the one before it; texts of ``n_words`` words follow each other in ``word``."""
+    before = np.concatenate([[BEGIN], word[:-1]])[: len(word)].astype(np.uint32)
+    before[(np.cumsum(n_words) - n_words)[n_words > 0]] = BEGIN
+    return before << np.uint32(16) | word.astype(np.uint32)
+
+
+def asked(pairs: np.ndarray, texts: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+    """What a block asks for: distinct keys of pairs and of whole texts by part, their parts and counts.
+
+    Last comes the place among them of each pair and then of each text.
     """
-    if not len(pairs):
-        return np.zeros(0)
-    order = np.lexsort((text, pairs["before"], pairs["pair"]))
-    pair, before, owner = pairs["pair"][order], pairs["before"][order], text[order]
-    fresh = np.concatenate([[True], pair[1:] != pair[:-1]])
-    context = fresh | np.concatenate([[True], before[1:] != before[:-1]])
-    mention = context | np.concatenate([[True], owner[1:] != owner[:-1]])
-    which = np.cumsum(fresh) - 1
-    kinds, contexts = int(which[-1]) + 1, int(context.sum())
-    seen = np.bincount(which, context)[which]
-    others = np.zeros(len(pairs))
-    several = np.flatnonzero(seen > 1)  # a pair with one context has no other
-    _, at = np.unique(which[several] * (int(owner.max()) + 1) + owner[several], return_inverse=True)
-    others[several] = seen[several] - np.bincount(at, mention[several])[at]
-    with np.errstate(divide="ignore"):
-        known = np.log2(np.maximum(others - DISCOUNT, 0) / (contexts * parts))
-    result = np.empty(len(pairs))
-    result[order] = -np.logaddexp2(known, np.log2(DISCOUNT * kinds / contexts) - pairs["spelt"][order])
-    return result
+    keys = np.concatenate([(pairs * np.uint32(_SPREAD)).astype(np.uint64), texts | _TEXT])
+    keys, which, count = np.unique(keys, return_inverse=True, return_counts=True)
+    high = np.where(keys & _TEXT, keys >> np.uint64(31), keys) & np.uint64(0xFFFFFFFF)
+    part = (high * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    return keys[order], part[order], count[order], place[which]
 
 
-def text_bits(docs: DataFrame, model: Model, parts: int) -> DataFrame:
-    """text_key and bits, the mean surprise of a byte over all word pairs of the text, for every text with a word.
+def add_up(group: pa.Table) -> pa.Table:
+    """Answer every block with the corpus's counts of the keys it asked for, in its order.
 
-    Word pairs are dealt by their hash to ``parts`` groups, so that each group has all mentions of its pairs.
+    One more row, of block -1, says for each word how many pairs that it begins were seen once, twice, three times,
+    four times and more often, how often it begins a pair, and how many pairs it ends.
     """
-    ship_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # at most 64 ** ORDER n-grams
-
-    def dealt(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        pairs, text, size = (np.concatenate(x) for x in zip(*found))
-        part = (pairs["pair"] % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        pairs, text, size, part = pairs[order], text[order], size[order], part[order]
-        new_part = np.diff(part, prepend=-1) != 0
-        firsts = np.flatnonzero(new_part | (np.diff(text, prepend=0) != 0))
-        runs = np.empty(len(firsts), _RUN)
-        runs["text"], runs["n"] = text[firsts], np.diff(firsts, append=len(text))
-        runs["size"] = np.add.reduceat(size, firsts) if len(firsts) else 0
-        cuts = np.flatnonzero(new_part)
-        binary = lambda x, at: pa.array([x[i:j].tobytes() for i, j in zip(at, [*at[1:], len(x)])], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(part[cuts]), binary(pairs, cuts.tolist()), binary(runs, np.searchsorted(firsts, cuts).tolist())], names=["part", "pairs", "runs"])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = surprise(sent.value)
-        found, held = [], 0
+    keys = [np.cumsum(unpacked(x)) for x in group["keys"].to_pylist()]
+    known, which = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(which, np.concatenate([unpacked(x) for x in group["counts"].to_pylist()])).astype(np.int64)
+    answers = np.split(total[which], np.cumsum([len(x) for x in keys])[:-1])
+    pair = known < _TEXT
+    seen, pairs = total[pair], known[pair].astype(np.uint32) * np.uint32(_BACK)
+    first, second = (pairs >> np.uint32(16)).astype(np.int64), (pairs & np.uint32(0xFFFF)).astype(np.int64)
+    sums = [np.bincount(first * 5 + np.minimum(seen, 5) - 1, minlength=5 << 16).reshape(-1, 5).T.ravel()]
+    sums += [np.bincount(first, seen, 1 << 16), np.bincount(second, minlength=1 << 16)]
+    part = group["part"][0].as_py()
+    return pa.table({"block": [*group["block"].to_pylist(), -1], "part": pa.array([part] * (len(keys) + 1), pa.int32()), "counts": [*map(packed, answers), packed(np.concatenate(sums))]})
+
+
+class WordModel(NamedTuple):
+    """By word number: how often it begins a pair, its back-off weight, and its own probability after back-off."""
+
+    begins: np.ndarray
+    weight: np.ndarray
+    alone: np.ndarray
+    discounts: np.ndarray
+
+
+def fit_words(sums: np.ndarray) -> WordModel:
+    """Modified Kneser-Ney estimates from the sums of ``add_up`` over all parts, one row for each."""
+    *seen, begins, ends = sums.astype(np.float64)
+    off = discounts(*(x.sum() for x in seen[:4]))
+    weight = (off[1] * seen[0] + off[2] * seen[1] + off[3] * (seen[2] + seen[3] + seen[4])) / np.maximum(begins, 1)
+    lower = discounts(*((ends == k).sum() for k in (1, 2, 3, 4)))[np.minimum(ends, 3).astype(int)]
+    known, total = max(float((ends > 0).sum()), 1.0), max(float(ends.sum()), 1.0)
+    return WordModel(begins, weight, (ends - lower + lower.sum() / known * (ends > 0)) / total, off)
+
+
+def pair_bits(model: WordModel, pairs: np.ndarray, text: np.ndarray, total: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Surprise of each pair's second word after the first.
+
+    ``text``: the pair's text; ``total``: the pair's count in the corpus; ``copies``: how often the corpus has the text.
+    """
+    others = np.zeros(len(pairs))
+    several = np.flatnonzero(total > copies)
+    _, which, own = np.unique(text[several].astype(np.uint64) << np.uint64(32) | pairs[several], return_inverse=True, return_counts=True)
+    others[several] = total[several] - own[which] * copies[several]
+    first, second = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
+    known = (others - model.discounts[np.minimum(others, 3).astype(int)]) / model.begins[first]
+    return -np.log2(np.maximum(known, 0) + model.weight[first] * model.alone[second])
+
+
+@contextmanager
+def _same_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut files alike in every read, also if the cluster loses or gains executors in between."""
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    if before is None:
+        spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+
+
+def score(docs: DataFrame) -> DataFrame:
+    """doc_id, lang, the text measures, n_bytes and bits, the mean surprise of a byte, of every document."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    docs = docs.select("doc_id", "lang", "text")
+    spelling = count_grams(docs).toArrow()  # at most 64 ** ORDER rows
+    gram, count = spelling["gram"].to_numpy(), spelling["count"].to_numpy()
+    frequent = count_words(docs).filter("count > 1").orderBy(F.desc("count"), "word").limit(VOCABULARY).toArrow()
+    vocabulary = spark.sparkContext.broadcast(np.sort(frequent["word"].to_numpy().astype(np.uint64)))
+    parts = 1 + int(count.sum()) // (6 * PART)  # no result depends on it
+    keys = lambda chunk: hashes(chunk, chunk.offsets[:-1], chunk.offsets[1:])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in blocks(batches, 2):
+            found = [_found(chunk) for _, chunk in block]
+            word = numbered(np.concatenate([x for _, x in found]), vocabulary.value)
+            pairs = word_pairs(word, np.concatenate([np.diff(x.of) for x, _ in found]))
+            key, part, n, _ = asked(pairs, np.concatenate([keys(chunk) for _, chunk in block]), parts)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1))
+            pieces = [slice(i, j) for i, j in zip(cuts, [*cuts[1:], len(key)])]
+            arrays = [pa.array([number] * len(cuts), pa.int64()), pa.array(part[cuts].astype(np.int32))]
+            arrays += [pa.array([packed(np.diff(key[x], prepend=np.uint64(0))) for x in pieces], pa.binary()), pa.array([packed(n[x]) for x in pieces], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, names=["block", "part", "keys", "counts"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((7, 1 << 16), np.int64)
         for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                pairs, text, size = word_pairs(chunk, table[grams(chunk)])
-                found.append((pairs, _text_keys(chunk)[text], size))
-                held += len(chunk.data)
-                if held >= BLOCK:
-                    yield dealt(found)
-                    found, held = [], 0
-        if found:
-            yield dealt(found)
-
-    def score(group: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        pairs, runs = join("pairs", _PAIR), join("runs", _RUN)
-        keys, text = np.unique(runs["text"], return_inverse=True)
-        bits = pair_bits(pairs, np.repeat(text, runs["n"]), parts)
-        total = np.add.reduceat(bits, np.cumsum(runs["n"]) - runs["n"])
-        return pa.table({"text_key": keys, "bits": np.bincount(text, total), "size": np.bincount(text, runs["size"]).astype(np.int64)})
-
-    sums = docs.select("text").mapInArrow(send, "part int, pairs binary, runs binary").groupBy("part").applyInArrow(score, "text_key long, bits double, size long")
-    return sums.groupBy("text_key").agg((F.sum("bits") / F.sum("size")).alias("bits"))
+            for x in batch.column(0).to_pylist():
+                sums += unpacked(x).astype(np.int64).reshape(7, -1)
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(x[seen]) for x in sums)], names=["word", *(f"s{i}" for i in range(7))])
+
+    requests = docs.mapInArrow(ask, "block long, part int, keys binary, counts binary")
+    answers = stored(requests.groupBy("part").applyInArrow(add_up, "block long, part int, counts binary"), "pair-counts")
+    names = [f"s{i}" for i in range(7)]
+    merged = answers.filter("block < 0").select("counts").mapInArrow(merge, "word long, " + ", ".join(f"{x} long" for x in names))
+    by_word = merged.groupBy("word").agg(*(F.sum(x).alias(x) for x in names)).toArrow()  # at most 2 ** 16 rows
+    sums = np.zeros((7, 1 << 16))
+    sums[:, by_word["word"].to_numpy()] = [by_word[x].to_numpy() for x in names]
+    sent = spark.sparkContext.broadcast((fit(gram, count), fit_words(sums)))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = surprise(sent.value[0])
+        for number, block in blocks(batches, 2):
+            word, columns = [], []
+            for _, chunk in block:
+                found, own = _found(chunk)
+                own = numbered(own, vocabulary.value)
+                total = np.concatenate([[0], np.cumsum(table[grams(chunk)], dtype=np.float64)])
+                spelt = np.concatenate([[0], np.cumsum(np.where(own == OTHER, total[found.ends] - total[found.starts], 0))])
+                size = np.concatenate([[0], np.cumsum(found.ends - found.starts + 1)])
+                word.append(own)
+                measures = text_measures(chunk) | {"n_bytes": np.diff(chunk.offsets)}
+                columns.append([*measures.values(), np.diff(found.of), np.diff(size[found.of]), keys(chunk).view(np.int64), np.diff(spelt[found.of])])
+            lists = [pa.concat_arrays([rows.column(i) for rows, _ in block]) for i in (0, 1)]
+            lists += [pa.array(np.concatenate(x)) for x in zip(*columns)]
+            one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([packed(np.concatenate(word))], pa.binary()), *map(one, lists)], names=["block", "words", *columns_of_text])
+
+    def meet(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        if len(texts) != 1:
+            raise ValueError("the documents were read in another order the second time; store them first")
+        column = {x: texts[x].combine_chunks().flatten() for x in columns_of_text}
+        n_words, own_keys = column["found"].to_numpy(), column["key"].to_numpy().view(np.uint64)
+        text = np.repeat(np.arange(len(n_words)), n_words)
+        pairs = word_pairs(unpacked(texts["words"][0].as_py()), n_words)
+        key, _, _, place = asked(pairs, own_keys, parts)
+        answer = np.concatenate([unpacked(x) for x in counts.sort_by("part")["counts"].to_pylist()] or [np.zeros(0)]).astype(np.float64)
+        if len(answer) != len(key):
+            raise ValueError("the documents were read in another order the second time; store them first")
+        copies = answer[place[len(pairs) :]]
+        bits = pair_bits(sent.value[1], pairs, text, answer[place[: len(pairs)]], copies[text])
+        with np.errstate(invalid="ignore"):
+            mean = (np.bincount(text, bits, len(n_words)) + column["spelt"].to_numpy()) / column["size"].to_numpy()
+        return pa.table({x: column[x] for x in ["doc_id", "lang", *_MEASURES]} | {"bits": pa.array(mean, mask=n_words == 0)})
+
+    columns_of_text = ["doc_id", "lang", *_MEASURES, "found", "size", "key", "spelt"]
+    fields = [docs.schema["doc_id"], docs.schema["lang"], *(T.StructField(x, T.LongType()) for x in columns_of_text[2:-1]), T.StructField("spelt", T.DoubleType())]
+    row = T.StructType([T.StructField("block", T.LongType()), T.StructField("words", T.BinaryType()), *(T.StructField(x.name, T.ArrayType(x.dataType)) for x in fields)])
+    result = T.StructType([*fields[: 2 + len(_MEASURES)], T.StructField("bits", T.DoubleType())])
+    return docs.mapInArrow(read, row).groupBy("block").cogroup(answers.filter("block >= 0").groupBy("block")).applyInArrow(meet, result)
 
 
 def judge(measured: DataFrame, spread: float = SPREAD, short: float = SHORT) -> DataFrame:
@@ -333,7 +461,5 @@ def judge(measured: DataFrame, spread: float = SPREAD, short: float = SHORT) ->
 
 def filter_by_perplexity(docs: DataFrame) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, lang) by a model of the same documents."""
-    counts = count_grams(docs).toArrow()  # at most 64 ** ORDER rows
-    gram, count = counts["gram"].to_numpy(), counts["count"].to_numpy()
-    bits = text_bits(docs, fit(gram, count), 1 + int(count.sum()) // PART)
-    return judge(stored(measure(docs).join(bits, "text_key", "left").drop("text_key"), "perplexity"))
+    with _same_splits(docs.sparkSession):
+        return judge(stored(score(docs), "perplexity"))

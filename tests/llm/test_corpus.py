@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,27 +198,91 @@ def test_scrambled_and_nonsense_texts_are_rejected_in_any_script(spark):
     assert {r.doc_id for r in got if not r.kept} == spoilt
 
 
-def _pairs() -> tuple[np.ndarray, np.ndarray]:
-    pick = np.random.default_rng(3)
-    pairs = np.zeros(20_000, ngram_quality._PAIR)
-    pairs["pair"], pairs["before"], pairs["spelt"] = pick.integers(0, 3000, 20_000), pick.integers(0, 50, 20_000), 30
-    return pairs, pick.integers(0, 40, 20_000)
+def _perplexities(spark, texts: list[str]) -> list[float]:
+    rows = [(i, t, "en") for i, t in enumerate(texts)]
+    scored = ngram_quality.score(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3, "doc_id"))
+    return [r.bits for r in sorted(scored.collect(), key=lambda r: r.doc_id)]
 
 
-def test_copies_of_texts_do_not_make_their_pairs_predictable():
-    pairs, text = _pairs()
-    once = ngram_quality.pair_bits(pairs, text, 1)
-    copied = text < 3
-    twice = ngram_quality.pair_bits(np.concatenate([pairs, pairs[copied]]), np.concatenate([text, text[copied] + 40]), 1)
-    assert np.allclose(twice, np.concatenate([once, once[copied]]))
+def _prose(seed: int) -> list[str]:
+    pick = random.Random(seed)
+    known = ["".join(pick.choices("abcdefghi", k=4)) for _ in range(40)]
+    follow = {w: pick.sample(known, 12) for w in known}
+    texts = []
+    for _ in range(60):
+        text = [pick.choice(known)]
+        while len(text) < pick.randint(20, 60):
+            text.append(pick.choice(follow[text[-1]]))
+        texts.append(" ".join(text))
+    return texts
 
 
-def test_pairs_are_scored_alike_in_any_number_of_parts():
-    pairs, text = _pairs()
-    whole = ngram_quality.pair_bits(pairs, text, 1)
-    for part in range(4):
-        own = pairs["pair"] % 4 == part
-        assert np.allclose(ngram_quality.pair_bits(pairs[own], text[own], 4), whole[own], atol=0.1)
+def _plain_perplexities(texts: list[str]) -> list[float]:
+    """The word model in plain Python, for texts of which every word occurs twice or more."""
+    pairs_of = lambda t: list(zip(["", *t.split()], t.split()))
+    count = collections.Counter(p for t in texts for p in pairs_of(t))
+    ends = collections.Counter(w for _, w in count)
+
+    def steps(counts):
+        n = [0, *(max(1, sum(c == k for c in counts)) for k in (1, 2, 3, 4))]
+        y = n[1] / (n[1] + 2 * n[2])
+        raw = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
+        return [0, *(min(max(d, 0.05), top) for d, top in zip(raw, (0.95, 1.9, 2.9)))]
+
+    upper, lower = steps(count.values()), steps(ends.values())
+    spare = sum(lower[min(c, 3)] for c in ends.values()) / len(ends)
+    alone = {w: (c - lower[min(c, 3)] + spare) / sum(ends.values()) for w, c in ends.items()}
+    begins, taken = collections.Counter(), collections.Counter()
+    for (v, _), c in count.items():
+        begins[v] += c
+        taken[v] += upper[min(c, 3)]
+    result = []
+    for t in texts:
+        own, bits = collections.Counter(pairs_of(t)), 0.0
+        for v, w in pairs_of(t):
+            others = count[v, w] - own[v, w] * texts.count(t)
+            bits -= np.log2((others - upper[min(others, 3)] + taken[v] * alone[w]) / begins[v])
+        result.append(bits / sum(len(w) + 1 for w in t.split()))
+    return result
+
+
+def test_perplexities_match_plain_python(spark):
+    texts = _prose(5)
+    texts += texts[:4] * 3  # copies do not count for each other
+    expected = _plain_perplexities(texts)
+    assert np.allclose(_perplexities(spark, texts), expected)
+
+
+def test_copies_of_texts_do_not_make_their_pairs_predictable(spark):
+    texts = _prose(6)
+    once, copied = _perplexities(spark, texts), _perplexities(spark, texts + texts[:1] * 30)
+    assert np.allclose(copied[len(texts) :], copied[0])
+    assert copied[0] > once[0] - 0.02
+
+
+def test_pairs_are_summed_alike_in_any_number_of_parts():
+    pick = np.random.default_rng(3)
+    blocks = [(pick.integers(0, 3000, 5000).astype(np.uint32) * np.uint32(70_001), pick.integers(0, 1 << 62, 40).astype(np.uint64)) for _ in range(3)]
+    expected = collections.Counter(np.concatenate([p for p, _ in blocks]).tolist())
+    for parts in (1, 7):
+        rows = []
+        for number, (pairs, texts) in enumerate(blocks):
+            key, part, count, _ = ngram_quality.asked(pairs, texts, parts)
+            rows += [(number, p, np.diff(key[part == p], prepend=np.uint64(0)), count[part == p]) for p in np.unique(part).tolist()]
+        answers, sums = collections.defaultdict(list), 0
+        for p in range(parts):
+            own = [r for r in rows if r[1] == p]
+            table = pa.table({"block": [r[0] for r in own], "part": [p] * len(own), "keys": [ngram_quality.packed(r[2]) for r in own], "counts": [ngram_quality.packed(r[3]) for r in own]})
+            for r in ngram_quality.add_up(table).to_pylist():
+                found = ngram_quality.unpacked(r["counts"])
+                if r["block"] < 0:
+                    sums = sums + found.astype(np.int64)
+                else:
+                    answers[r["block"]].append(found)
+        assert sums.reshape(7, -1)[5].sum() == 15_000 and sums.reshape(7, -1)[6].sum() == len(expected)
+        for number, (pairs, texts) in enumerate(blocks):
+            place = ngram_quality.asked(pairs, texts, parts)[3][: len(pairs)]
+            assert np.concatenate(answers[number])[place].tolist() == [expected[p] for p in pairs.tolist()]
 
 
 def test_piece_ids_match_the_model_library(docs, texts):
