@@ -14,7 +14,9 @@ What is known of single words and of character n-grams has a fixed largest size
 and is sent to every task.
 
 A text is judged by what other texts say: the count of each pair is taken
-without the text's own pairs and those of its exact copies.  Each language has
+without the text's own pairs and those of copies of the passage around it, so
+neither copies nor near copies make a text predictable.  Passages are told by
+five-word windows, about one in ``ANCHOR`` chosen by its hash.  Each language has
 its own lower and upper limit of the perplexity, taken from all its documents.
 
 Null and empty texts have no words and are rejected by the word count. A null
@@ -50,6 +52,8 @@ SALTS = 256
 #: Words that the pair model tells apart, the most frequent ones; with OTHER and BEGIN they fill 16 bits.
 VOCABULARY = (1 << 16) - 2
 OTHER, BEGIN = 0, (1 << 16) - 1
+#: One five-word window in so many tells how often its passage occurs.
+ANCHOR = 32
 #: Bytes of text in a block, and words of text whose pairs one task sums.
 BLOCK, PART = 1 << 24, 1 << 22
 #: Spreads pairs evenly over all 32-bit numbers, and back.
@@ -274,10 +278,33 @@ def word_pairs(word: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return before << np.uint32(16) | word.astype(np.uint32)
 
 
+def anchors(word: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the five-word windows that stand for their passages."""
+    window = np.zeros(max(len(word) - 4, 0), np.uint64)
+    for k in range(5):
+        window = mixed(window + word[k : k + len(window)])
+    inside = np.arange(len(window)) + 5 <= np.repeat(np.cumsum(n_words), n_words)[: len(window)]
+    at = np.flatnonzero(inside & (window % np.uint64(ANCHOR) == 0))
+    return at, mixed(window[at])
+
+
+def passage_copies(text: np.ndarray, copies: np.ndarray, at: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """How often the corpus has the passage around each word.
+
+    ``text``: the word's text; ``copies``: how often each text occurs; ``found``: how often the window at each of ``at`` does.
+    """
+    result = copies[text]
+    if len(at):
+        after = np.searchsorted(at, np.arange(len(text)), "right")
+        for near in (np.maximum(after - 1, 0), np.minimum(after, len(at) - 1)):
+            result = np.where(text[at[near]] == text, np.maximum(result, found[near]), result)
+    return result
+
+
 def asked(pairs: np.ndarray, texts: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
-    """What a block asks for: distinct keys of pairs and of whole texts by part, their parts and counts.
+    """What a block asks for: distinct keys of pairs and of texts or passages by part, their parts and counts.
 
-    Last comes the place among them of each pair and then of each text.
+    Last comes the place among them of each pair and then of each text or passage.
     """
     keys = np.concatenate([(pairs * np.uint32(_SPREAD)).astype(np.uint64), texts | _TEXT])
     keys, which, count = np.unique(keys, return_inverse=True, return_counts=True)
@@ -330,12 +357,12 @@ def fit_words(sums: np.ndarray) -> WordModel:
 def pair_bits(model: WordModel, pairs: np.ndarray, text: np.ndarray, total: np.ndarray, copies: np.ndarray) -> np.ndarray:
     """Surprise of each pair's second word after the first.
 
-    ``text``: the pair's text; ``total``: the pair's count in the corpus; ``copies``: how often the corpus has the text.
+    ``text``: the pair's text; ``total``: the pair's count in the corpus; ``copies``: how often the corpus has the passage around it.
     """
     others = np.zeros(len(pairs))
     several = np.flatnonzero(total > copies)
-    _, which, own = np.unique(text[several].astype(np.uint64) << np.uint64(32) | pairs[several], return_inverse=True, return_counts=True)
-    others[several] = total[several] - own[which] * copies[several]
+    _, which = np.unique(text[several].astype(np.uint64) << np.uint64(32) | pairs[several], return_inverse=True)
+    others[several] = np.maximum(total[several] - np.bincount(which, copies[several])[which], 0)
     first, second = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
     known = (others - model.discounts[np.minimum(others, 3).astype(int)]) / model.begins[first]
     return -np.log2(np.maximum(known, 0) + model.weight[first] * model.alone[second])
@@ -370,9 +397,9 @@ def score(docs: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in blocks(batches, 2):
             found = [_found(chunk) for _, chunk in block]
-            word = numbered(np.concatenate([x for _, x in found]), vocabulary.value)
-            pairs = word_pairs(word, np.concatenate([np.diff(x.of) for x, _ in found]))
-            key, part, n, _ = asked(pairs, np.concatenate([keys(chunk) for _, chunk in block]), parts)
+            word, n_words = np.concatenate([x for _, x in found]), np.concatenate([np.diff(x.of) for x, _ in found])
+            pairs = word_pairs(numbered(word, vocabulary.value), n_words)
+            key, part, n, _ = asked(pairs, np.concatenate([*(keys(chunk) for _, chunk in block), anchors(word, n_words)[1]]), parts)
             cuts = np.flatnonzero(np.diff(part, prepend=-1))
             pieces = [slice(i, j) for i, j in zip(cuts, [*cuts[1:], len(key)])]
             arrays = [pa.array([number] * len(cuts), pa.int64()), pa.array(part[cuts].astype(np.int32))]
@@ -399,9 +426,10 @@ def score(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = surprise(sent.value[0])
         for number, block in blocks(batches, 2):
-            word, columns = [], []
+            word, raw, columns = [], [], []
             for _, chunk in block:
                 found, own = _found(chunk)
+                raw.append(own)
                 own = numbered(own, vocabulary.value)
                 total = np.concatenate([[0], np.cumsum(table[grams(chunk)], dtype=np.float64)])
                 spelt = np.concatenate([[0], np.cumsum(np.where(own == OTHER, total[found.ends] - total[found.starts], 0))])
@@ -411,8 +439,10 @@ def score(docs: DataFrame) -> DataFrame:
                 columns.append([*measures.values(), np.diff(found.of), np.diff(size[found.of]), keys(chunk).view(np.int64), np.diff(spelt[found.of])])
             lists = [pa.concat_arrays([rows.column(i) for rows, _ in block]) for i in (0, 1)]
             lists += [pa.array(np.concatenate(x)) for x in zip(*columns)]
+            at, window = anchors(np.concatenate(raw), lists[-4].to_numpy())
+            whole = [packed(np.concatenate(word)), packed(np.diff(at, prepend=0)), window.tobytes()]
             one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([packed(np.concatenate(word))], pa.binary()), *map(one, lists)], names=["block", "words", *columns_of_text])
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *(pa.array([x], pa.binary()) for x in whole), *map(one, lists)], names=["block", "words", "at", "windows", *columns_of_text])
 
     def meet(texts: pa.Table, counts: pa.Table) -> pa.Table:
         if len(texts) != 1:
@@ -421,19 +451,20 @@ def score(docs: DataFrame) -> DataFrame:
         n_words, own_keys = column["found"].to_numpy(), column["key"].to_numpy().view(np.uint64)
         text = np.repeat(np.arange(len(n_words)), n_words)
         pairs = word_pairs(unpacked(texts["words"][0].as_py()), n_words)
-        key, _, _, place = asked(pairs, own_keys, parts)
+        at, windows = np.cumsum(unpacked(texts["at"][0].as_py())).astype(np.int64), np.frombuffer(texts["windows"][0].as_py(), np.uint64)
+        key, _, _, place = asked(pairs, np.concatenate([own_keys, windows]), parts)
         answer = np.concatenate([unpacked(x) for x in counts.sort_by("part")["counts"].to_pylist()] or [np.zeros(0)]).astype(np.float64)
         if len(answer) != len(key):
             raise ValueError("the documents were read in another order the second time; store them first")
-        copies = answer[place[len(pairs) :]]
-        bits = pair_bits(sent.value[1], pairs, text, answer[place[: len(pairs)]], copies[text])
+        total, whole, found = np.split(answer[place], [len(pairs), len(pairs) + len(own_keys)])
+        bits = pair_bits(sent.value[1], pairs, text, total, passage_copies(text, whole, at, found))
         with np.errstate(invalid="ignore"):
             mean = (np.bincount(text, bits, len(n_words)) + column["spelt"].to_numpy()) / column["size"].to_numpy()
         return pa.table({x: column[x] for x in ["doc_id", "lang", *_MEASURES]} | {"bits": pa.array(mean, mask=n_words == 0)})
 
     columns_of_text = ["doc_id", "lang", *_MEASURES, "found", "size", "key", "spelt"]
     fields = [docs.schema["doc_id"], docs.schema["lang"], *(T.StructField(x, T.LongType()) for x in columns_of_text[2:-1]), T.StructField("spelt", T.DoubleType())]
-    row = T.StructType([T.StructField("block", T.LongType()), T.StructField("words", T.BinaryType()), *(T.StructField(x.name, T.ArrayType(x.dataType)) for x in fields)])
+    row = T.StructType([T.StructField("block", T.LongType()), *(T.StructField(x, T.BinaryType()) for x in ("words", "at", "windows")), *(T.StructField(x.name, T.ArrayType(x.dataType)) for x in fields)])
     result = T.StructType([*fields[: 2 + len(_MEASURES)], T.StructField("bits", T.DoubleType())])
     return docs.mapInArrow(read, row).groupBy("block").cogroup(answers.filter("block >= 0").groupBy("block")).applyInArrow(meet, result)
 
