@@ -55,7 +55,7 @@ OTHER, BEGIN = 0, (1 << 16) - 1
 #: One five-word window in so many tells how often its passage occurs.
 ANCHOR = 32
 #: Bytes of text in a block, and words of text whose pairs one task sums.
-BLOCK, PART = 1 << 24, 1 << 22
+BLOCK, PART = 3 << 22, 1 << 22
 #: Spreads pairs evenly over all 32-bit numbers, and back.
 _SPREAD = 0x9E3779B1
 _BACK = pow(_SPREAD, -1, 1 << 32)
@@ -146,15 +146,16 @@ def fit(gram: np.ndarray, count: np.ndarray) -> Model:
 
 def surprise(model: Model) -> np.ndarray:
     """Bits of every possible n-gram's last symbol after the others, looked up by the hash."""
-    below = np.full(64, 1 / 64)
+    below = np.full(64, 1 / 64, np.float32)
     for level in range(ORDER):
-        weight = np.ones(64**level)
+        weight = np.ones(64**level, np.float32)
         weight[model.contexts[level]] = model.weights[level]
-        table = weight[:, None] * np.tile(below.reshape(-1, 64), (max(64**level // (len(below) // 64), 1), 1))
-        table = table.ravel()
-        table[model.grams[level]] += model.shares[level]
+        table = (weight.reshape(-1, len(below) // 64, 1) * below.reshape(1, -1, 64)).ravel()
+        table[model.grams[level]] += model.shares[level].astype(np.float32)
         below = table
-    return -np.log2(np.maximum(below, 1e-12)).astype(np.float32)
+    np.maximum(below, 1e-12, out=below)  # in place, as each worker holds this table
+    np.log2(below, out=below)
+    return np.negative(below, out=below)
 
 
 def _repeated(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
