@@ -260,6 +260,15 @@ def test_copies_of_texts_do_not_make_their_pairs_predictable(spark):
     assert copied[0] > once[0] - 0.02
 
 
+def test_near_copies_do_not_make_each_other_predictable(spark):
+    pick = random.Random(8)
+    known = ["".join(pick.choices("abcdefghi", k=4)) for _ in range(400)]
+    texts = [" ".join(pick.choices(known, k=400)) for _ in range(40)]
+    near = [" ".join(pick.choice(known) if pick.random() < 0.01 else w for w in texts[0].split()) for _ in range(25)]
+    bits = _perplexities(spark, texts + near)
+    assert min(bits[40:]) > 0.8 * np.median(bits[1:40])
+
+
 def test_pairs_are_summed_alike_in_any_number_of_parts():
     pick = np.random.default_rng(3)
     blocks = [(pick.integers(0, 3000, 5000).astype(np.uint32) * np.uint32(70_001), pick.integers(0, 1 << 62, 40).astype(np.uint64)) for _ in range(3)]
