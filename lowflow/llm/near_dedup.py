@@ -213,12 +213,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = 75)
     """Component of near duplicates of every document of ``docs`` (doc_id, text).
 
     Columns: doc_id; n_shingles, the size of its set; component_id, the smallest id reachable over links;
-    kept, whether that is its own.
+    kept, whether that is its own. A row stored twice is returned twice.
     """
     all_sets = stored(sketches(docs, shingle), "sketches")
     full = all_sets.filter("n_shingles > 0")
     groups = full.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = stored(full.select("doc_id", "n_shingles", "set_hash").join(groups.filter("copies > 1"), ["n_shingles", "set_hash"]).select("doc_id", "first"), "copies")
+    copies = stored(full.select("doc_id", "n_shingles", "set_hash").join(groups.filter("copies > 1"), ["n_shingles", "set_hash"]).groupBy("doc_id").agg(F.min("first").alias("first")), "copies")
     sets = full.join(copies.filter("doc_id != first"), "doc_id", "left_anti")
 
     keys = sets.select("doc_id", F.explode("bands").alias("key"))

@@ -460,6 +460,15 @@ def test_columns_of_the_user_keep_their_values(docs, name):
     assert len(rows) > 20 and all(r[c] == f"{c} of {r.doc_id}" for r in rows for c in extra)
 
 
+def test_near_duplicates_return_repeated_rows_as_often_as_stored(spark, texts):
+    ids = [i for i in texts if i < 12 or 60 < i < 70]
+    rows = [(i, texts[i]) for i in ids]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    once = near_dedup.near_duplicates(table(rows)).collect()
+    twice = near_dedup.near_duplicates(table(rows * 2)).collect()
+    assert len(once) == len(rows) and sorted(twice) == sorted(once * 2)
+
+
 def test_urls_without_a_scheme_score_nothing(spark):
     rows = [(i, f"https://{'good' if i % 2 else 'bad'}{i}.{'com' if i % 2 else 'net'}/{'' if i % 2 else 'es/'}x") for i in range(60)] + [(90, None), (91, "no scheme")]
     rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "net", "/es/")]
