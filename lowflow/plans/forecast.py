@@ -9,6 +9,8 @@ drought year, and the station's own record how its stream takes it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -25,22 +27,25 @@ USUALLY_DRY = 0.2
 #: By what stations are pooled, from the narrowest; each share is drawn towards the next wider one.
 POOLS = {"station": ["code_station"], "department": ["code_departement"], "all": []}
 _COUNTS = ("ever", "summer", "usual", "last", "month")
+_VISIT = ("obs_seq", "code_station", "code_departement", "date_campagne", "year", "month", "dry")
 
 
-def _earlier_counts(visits: DataFrame, pool: str, keys: list[str]) -> DataFrame:
-    """Visits and dry ones of each pool before each month that it has: all, this summer's, the same month's of earlier
-    years, last month's, and what the months of this summer so far had in earlier years."""
-    months = visits.groupBy(*keys, "year", "month").agg(F.count("*").alias("n"), F.sum("dry").alias("d"))
+def _earlier_counts(rows: DataFrame, pool: str, keys: list[str]) -> DataFrame:
+    """``rows`` (one or more a month, each of ``n`` visits, ``d`` of them dry) with the visits and dry ones that their pool
+    had before their month: all, this summer's, the same month's of earlier years, last month's, and what the months of
+    this summer so far had in earlier years."""
     time = F.col("year") * 12 + F.col("month")
-    same_month = Window.partitionBy(*keys, "month").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
-    summer = Window.partitionBy(*keys, "year").orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
-    ever = Window.partitionBy(*keys).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
-    last = Window.partitionBy(*keys, "year").orderBy("month").rangeBetween(-1, -1)
-    total = lambda c, window: F.coalesce(F.sum(c).over(window), F.lit(0)).cast("double")
+    before = lambda window: window.rangeBetween(Window.unboundedPreceding, -1)
+    of_year = Window.partitionBy(*keys, "year").orderBy("month")
+    total = lambda c, window: F.coalesce(F.sum(c).over(window), F.lit(0))
     named = lambda name, window: [total(c, window).alias(f"{pool}_{name}_{c}") for c in "nd"]
-    found = months.select("*", *named("month", same_month))
-    found = found.select("*", *[total(f"{pool}_month_{c}", summer).alias(f"{pool}_usual_{c}") for c in "nd"])
-    return found.select(*keys, "year", "month", *[f"{pool}_{name}_{c}" for name in ("month", "usual") for c in "nd"], *named("ever", ever), *named("summer", summer), *named("last", last))
+    # Dealt by the pool alone first, rows stay in place for the windows after it.
+    found = rows.select("*", *named("ever", before(Window.partitionBy(*keys).orderBy(time))))
+    found = found.select("*", *named("month", before(Window.partitionBy(*keys, "month").orderBy("year"))))
+    opens = ~F.lag("month").over(of_year).eqNullSafe(F.col("month"))  # a month counts once, however many rows it has
+    found = found.select("*", *named("summer", before(of_year)), *named("last", of_year.rangeBetween(-1, -1)), opens.alias("__opens"))
+    usual = [total(F.when(F.col("__opens"), F.col(f"{pool}_month_{c}")), before(of_year)).alias(f"{pool}_usual_{c}") for c in "nd"]
+    return found.select("*", *usual).drop("n", "d", "__opens")
 
 
 def _logit(share: Column) -> Column:
@@ -48,18 +53,23 @@ def _logit(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
-def visit_features(history: DataFrame, year: int | None = None) -> DataFrame:
-    """Routine summer visits up to ``year`` (default: all), each with what the months before it tell, named f_..."""
+def visit_features(history: DataFrame, year: int | None = None, store: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> DataFrame:
+    """Routine summer visits up to ``year`` (default: all), each with what the months before it tell, named f_...
+
+    ``store`` may keep a table under a name and return it read back; then ``history`` is worked out only once.
+    """
     rows = routine(history).where(F.col("Mois").isin(list(classes.SEASON_MONTHS)))
     visits = rows.select(
         "obs_seq", "code_station", "code_departement", "date_campagne", F.col("Annee").alias("year"),
         F.col("Mois").cast("int").alias("month"), classes.is_dry("lib_ecoul3mod").cast("int").alias("dry"),
     )
     visits = visits if year is None else visits.where(F.col("year") <= year)
-    known = visits
-    for pool, keys in POOLS.items():
-        counts = _earlier_counts(visits, pool, keys)
-        known = natural_join(known, counts, [*keys, "year", "month"])
+    narrowest, *wider = POOLS
+    known = visits = store(_earlier_counts(visits.select("*", F.lit(1).alias("n"), F.col("dry").alias("d")), narrowest, POOLS[narrowest]), narrowest)
+    for pool in wider:  # so few that their counts by month are small beside the visits
+        by = [*POOLS[pool], "year", "month"]
+        months = visits.groupBy(*by).agg(F.count("*").alias("n"), F.sum("dry").alias("d"))
+        known = natural_join(known, store(_earlier_counts(months, pool, POOLS[pool]), pool), by)
     shares = {}
     for pool in reversed(POOLS):
         for name in _COUNTS:
@@ -67,13 +77,13 @@ def visit_features(history: DataFrame, year: int | None = None) -> DataFrame:
             shares[name] = (d + WEIGHT * shares.get(name, F.lit(USUALLY_DRY))) / (n + WEIGHT)
             known = known.withColumn(f"f_{pool}_{name}", _logit(shares[name]))
     in_month = [(F.col("month") == int(m)).cast("double").alias(f"f_month_{m}") for m in classes.SEASON_MONTHS[1:]]
-    return known.select(*visits.columns, *[c for c in known.columns if c.startswith("f_")], *in_month)
+    return known.select(*_VISIT, *[c for c in known.columns if c.startswith("f_")], *in_month)
 
 
 def forecast(known: DataFrame, year: int | None = None) -> DataFrame:
     """Probability that each visit of ``year`` (default: the latest) finds its stream dry.
 
-    ``known`` is ``visit_features``, best read from a stored table since learning passes over it many times.
+    ``known`` is ``visit_features``, best made from stored tables since learning passes over it several times.
     Classes of a month or a later one change no forecast for that month. Stations without a record get what
     their department's suggests. Where no earlier year has visits, each forecast is one half.
     """

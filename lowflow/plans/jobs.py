@@ -408,8 +408,9 @@ def dry_visit_forecast(spark: SparkSession, root: str, year: int | None = None)
     from lowflow.session import new_run_folder
     from lowflow.sources import sinks
 
-    known = forecast.visit_features(_current_history(spark, root), year)
-    return forecast.forecast(sinks.write_table(known, f"{new_run_folder(spark, 'forecasts')}/features"), year)
+    folder = new_run_folder(spark, "forecasts")
+    known = forecast.visit_features(_current_history(spark, root), year, lambda rows, name: sinks.write_table(rows, f"{folder}/{name}"))
+    return forecast.forecast(known, year)
 
 
 def regional_bulletins(spark: SparkSession, root: str) -> DataFrame:
