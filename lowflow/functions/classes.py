@@ -64,16 +64,21 @@ def classify_4(raw: Column | str) -> Column:
     return F.coalesce(renamed, F.lit(MISSING))
 
 
+def _in_palette(cls: Column, palette: Mapping[str, str]) -> Column:
+    return F.try_element_at(F.create_map(*[F.lit(x) for kv in palette.items() for x in kv]), cls)
+
+
 def lookup_colour(cls: Column | str, palette: Mapping[str, str], width: int = 12) -> Column:
     """Colour of a class; a class outside the palette comes back as its wrapped text."""
     cls = F.col(cls) if isinstance(cls, str) else cls
-    mapping = F.create_map(*[F.lit(x) for kv in palette.items() for x in kv])
-    return F.coalesce(F.try_element_at(mapping, cls), wrap_words(cls, width))
+    return F.coalesce(_in_palette(cls, palette), wrap_words(cls, width))
 
 
 def map_colour(cls: Column | str) -> Column:
     """Colour of a three-class value on the map, where stray blanks at the ends or between words do not count."""
-    return lookup_colour(tidy_label(cls), PALETTE_3)
+    cls = F.col(cls) if isinstance(cls, str) else cls
+    # Nearly every text is in the palette as it stands; tidying each one first takes several times longer.
+    return F.coalesce(_in_palette(cls, PALETTE_3), lookup_colour(tidy_label(cls), PALETTE_3))
 
 
 def level_rank(value: Column | str, levels: Sequence[str]) -> Column:
