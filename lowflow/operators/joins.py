regional_bulletins: sort each region's rows once, and before labels are made

Symptom: storing a folder for each region spilled most of what the job spilled, as every task sorted its finished wide rows by region.
Evidence: event log, 5.9 million visits (0.1 GB), local[4] with 2 GB of memory: these sorts spilled 5,960 of 6,631 MB (in memory); the wide table's alone 3,762 MB.
Fix: stations are joined by region first, so a merge join leaves wide rows in the order that writing needs; history and timelines are sorted before texts are added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3597 -> 3115 s, shuffle 7.78 -> 8.00 GB, spill 1.47 -> 0.66 GB, read 5.68 -> 5.63 GB, longest task 76 -> 61 s, peak JVM execution memory of a task 908 -> 908 MB; at 6 GB of input CPU 15932 -> 13109 s, shuffle 49.44 -> 50.67 GB, spill 54.76 -> 5.77 GB, read 27.07 -> 26.29 GB, longest task 99 -> 91 s, peak JVM execution memory of a task 1511 -> 956 MB; with hot keys, at 1 GB of input CPU 3028 -> 3167 s, shuffle 7.78 -> 8.00 GB, spill 1.48 -> 0.66 GB, read 5.67 -> 5.63 GB, longest task 66 -> 63 s, peak JVM execution memory of a task 942 -> 908 MB.

@@ -14,21 +14,25 @@ def _right_with_tagged_keys(right: DataFrame, keys: Sequence[str], tag: str):
     return right.select(*renamed, *[c for c in right.columns if c not in keys])
 
 
-def _condition(left: DataFrame, right: DataFrame, keys: Sequence[str], tag: str):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{tag}{k}"]) for k in keys])
+def _condition(left: DataFrame, right: DataFrame, keys: Sequence[str], tag: str, filled: Sequence[str] = ()):
+    plain = [left[k] == right[f"{tag}{k}"] for k in filled]
+    return reduce(lambda a, b: a & b, [*plain, *[left[k].eqNullSafe(right[f"{tag}{k}"]) for k in keys]])
 
 
-def natural_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def natural_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", filled: Sequence[str] = ()) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left copy of each key.
 
     Duplicate keys on the right multiply rows, as in any relational join.  The
     null-safe equalities still plan as an equi-join (hash or sort-merge, or a
     broadcast when the right side is under the broadcast threshold).
+
+    ``filled`` names further keys, never null.  They are compared first and as
+    they are, so a sort-merge join leaves its rows sorted by them.
     """
     tag = "__right_"
-    r = _right_with_tagged_keys(right, keys, tag)
-    joined = left.join(r, _condition(left, r, keys, tag), how)
-    return joined.drop(*[f"{tag}{k}" for k in keys])
+    r = _right_with_tagged_keys(right, [*filled, *keys], tag)
+    joined = left.join(r, _condition(left, r, keys, tag, filled), how)
+    return joined.drop(*[f"{tag}{k}" for k in (*filled, *keys)])
 
 
 def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], anti: bool = False) -> DataFrame:

@@ -58,3 +58,12 @@ def sort_rows(df: DataFrame, keys: Sequence[str | tuple[str, bool]]) -> DataFram
         name, ascending = (key, True) if isinstance(key, str) else key
         order.append(F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last())
     return df.orderBy(*order)
+
+
+def sorted_by(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows of each task sorted by ``by``, if there are any such columns.
+
+    A table with a folder for each group is written from sorted rows.  Sorting
+    before texts are added to the rows lets each task hold less.
+    """
+    return df.sortWithinPartitions(*by) if by else df

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lowflow import schemas
 from lowflow.functions import classes, dates
 from lowflow.operators.joins import natural_join
+from lowflow.operators.ranking import sorted_by
 
 CLASSIFIED_COLUMNS = [
     "code_station",
@@ -27,16 +28,19 @@ CLASSIFIED_COLUMNS = [
 ]
 
 
-def assemble(observations: DataFrame, campaigns: DataFrame, stations: DataFrame) -> DataFrame:
+def assemble(observations: DataFrame, campaigns: DataFrame, stations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every observation with its campaign and station attributes.
 
     Two left joins, on (code_campagne, code_departement) and then on
     (code_station, code_departement), with null keys matching null.  Each
     observation is kept, replays and revisions included; a campaign listed
-    twice doubles its observations.  ``Annee`` is the campaign year.
+    twice doubles its observations.  ``Annee`` is the campaign year.  ``by``
+    names further columns that observations and stations share, never null;
+    rows come sorted by them.
     """
     wide = natural_join(observations, campaigns, list(schemas.CAMPAIGN_KEYS))
-    wide = natural_join(wide, stations, list(schemas.STATION_KEYS))
+    # A merge join on ``by`` first has its rows in that order already, so wide rows aren't sorted once more.
+    wide = sorted_by(natural_join(wide, stations, list(schemas.STATION_KEYS), filled=by), by)
     return wide.withColumn("Annee", dates.year("date_campagne"))
 
 

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lowflow.operators.ranking import sorted_by
 from lowflow.plans import history as H
 from lowflow.plans import latest as L
 from lowflow.plans import report as R
@@ -52,12 +53,12 @@ def build_products(observations: DataFrame, campaigns: DataFrame, stations: Data
 
     Products of one wave depend only on earlier waves, so ``keep`` may store
     them concurrently.  It returns either the lazy plans themselves or the
-    products as stored and read back.  With ``by``, columns that observations
-    and zones have, each of its groups gets products of its own, in the same
-    tables.
+    products as stored and read back.  With ``by``, columns that observations,
+    stations and zones have, each of its groups gets products of its own, in
+    the same tables.
     """
-    wide = keep({"assemble": H.assemble(observations, campaigns, stations), "alert_zones_selected": zones})["assemble"]
-    hist = keep({"classified_history": H.classify(wide, by)})["classified_history"]
+    wide = keep({"assemble": H.assemble(observations, campaigns, stations, by), "alert_zones_selected": zones})["assemble"]
+    hist = keep({"classified_history": H.classify(sorted_by(wide, by), by)})["classified_history"]
     first = keep(
         {
             "latest_routine": L.latest_routine(hist, by),

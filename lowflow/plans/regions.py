@@ -44,5 +44,5 @@ def regional_bulletins(spark: SparkSession, root: str, folder: str, as_of: dt.da
     tables = (read_table(spark, root, name) for name in ("observations", "campaigns", "stations"))
     observations, campaigns, stations = within_bounds(*tables, as_of=as_of)
     zones = placed(R.alert_zones_selected(read_table(spark, root, "alert_zones"), departments), "dpt")
-    stored = store_run(placed(observations, "code_departement"), campaigns, stations, zones, folder, run_id=folder.rsplit("/", 1)[-1], by=[REGION])
+    stored = store_run(placed(observations, "code_departement"), campaigns, placed(stations, "code_departement"), zones, folder, run_id=folder.rsplit("/", 1)[-1], by=[REGION])
     return headline(departments.select(REGION).distinct(), stored["latest_routine"], stored["latest_complementary"])
