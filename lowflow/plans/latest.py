refresh_full: pick each station's latest visit without sorting all visits

Symptom: the latest routine and complementary rows spilled to disk, more with every visit that a task reads.
Evidence: event log, 5.9 million visits, local[4] with 2 GB of memory: Spark sorts whole rows to pick one per name, which spilled 940 of the run's 1,124 MB (in memory; 153 of 194 MB on disk).
Fix: dates, positions and known classes are picked per station first, which Spark does in a hash table; only one row or so per station is sorted for its name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3196 -> 3218 s, shuffle 6.94 -> 7.15 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.44 GB, longest task 56 -> 58 s, peak JVM execution memory of a task 906 -> 671 MB; at 6 GB of input CPU 15904 -> 15922 s, shuffle 44.58 -> 45.81 GB, spill 8.41 -> 0.00 GB, read 27.61 -> 26.89 GB, longest task 82 -> 75 s, peak JVM execution memory of a task 940 -> 571 MB; with hot keys, at 1 GB of input CPU 3254 -> 3306 s, shuffle 6.94 -> 7.15 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.45 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 906 -> 671 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,29 @@ def _latest_first() -> list[F.Column]:
     return [-F.unix_date("Mois_campagne"), F.col("code_station"), F.col("code_departement"), F.col("obs_seq")]
 
 
+def _latest_per_station(history: DataFrame) -> DataFrame:
+    """The row of each station that comes first in ``_latest_first`` order.
+
+    A station has a row more for each campaign type and for each class text that is not a known one.
+    Spark keeps a hash table with an entry per station as long as only numbers and dates are picked;
+    to pick whole rows with their texts, each task would sort all its visits.  So the class is picked
+    by its place in the list of known ones, and what follows from date and class is worked out again.
+    """
+    texts = F.array(*[F.lit(c) for c in (*classes.KNOWN_CLASSES, classes.MISSING)])
+    place = F.array_position(texts, F.col("lib_ecoul4mod"))
+    visits = history.where(F.col("date_campagne").isNotNull()).withColumns({"place": place, "other": F.when(place == 0, F.col("lib_ecoul4mod"))})
+    # Latest month, then source position, as one number: months lie further apart than positions can.
+    month = F.unix_date(dates.month_start("date_campagne")).cast("decimal(10,0)")
+    order = F.coalesce("obs_seq", F.lit(Decimal(-(2**63) - 1))) - month * F.lit(Decimal(2**64 + 1))
+    picked = ["date_campagne", "obs_seq", "place"]
+    derived = ["Annee", "Mois", "lib_ecoul3mod", "lib_ecoul4mod"]
+    latest = visits.groupBy(*[c for c in visits.columns if c not in picked + derived]).agg(*[F.min_by(c, order).alias(c) for c in picked])
+    latest = latest.withColumns(
+        {"Annee": dates.year("date_campagne"), "Mois": dates.month_text("date_campagne"), "lib_ecoul4mod": F.coalesce("other", F.get(texts, F.col("place") - 1))}
+    )
+    return latest.withColumn("lib_ecoul3mod", classes.classify_3("lib_ecoul4mod")).select(*history.columns)
+
+
 def latest_per_name(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per station name: the latest campaign month wins.
 
@@ -32,7 +56,7 @@ def latest_per_name(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sharing a name collapse to one row.  Ties go to the smallest station code,
     then department, then source position.  Rows without a month never win.
     """
-    return first_per_group(_dated(rows), [*by, "libelle_station"], _latest_first())
+    return first_per_group(_dated(_latest_per_station(rows)), [*by, "libelle_station"], _latest_first())
 
 
 def latest_routine(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
